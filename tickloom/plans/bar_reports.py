@@ -160,3 +160,159 @@ def feature_column_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
     names = feature_columns(minute_bars(spark, base_dir))
     return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "slot int, feature string")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over a view named minute_bars.
+
+# The 60 columns of the vendor bar layout, in table order.
+BAR_LAYOUT = [
+    "stock", "date", "open", "high", "low", "close", "volume",
+    "sma5", "sma10", "sma15", "sma20", "ema5", "ema10", "ema15", "ema20",
+    "upperband", "middleband", "lowerband", "ht_trendline", "kama10", "kama20", "kama30", "sar",
+    "trima5", "trima10", "trima20", "adx5", "adx10", "adx20", "apo", "cci5", "cci10", "cci15",
+    "macd510", "macd520", "macd1020", "macd1520", "macd1226", "mom10", "mom15", "mom20",
+    "roc5", "roc10", "roc20", "pro", "rsi14", "rsi8", "slowk", "slowd", "fastk", "fastd",
+    "fastksr", "fastdsr", "ultosc", "willr", "atr", "trange", "typprice", "ht_dcperiod", "beta",
+]
+_DOUBLES = BAR_LAYOUT[2:]
+
+
+def _missing_sql(c: str) -> str:
+    if c in _DOUBLES:
+        return f"(CASE WHEN {c} IS NULL OR lower(CAST({c} AS VARCHAR)) = 'nan' THEN 1 ELSE 0 END)"
+    return f"(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)"
+
+
+# Shape, missing cells, duplicate rows and time range.
+BAR_QUALITY_PROFILE_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST({len(BAR_LAYOUT)} AS INTEGER) AS n_cols,
+       CAST(sum({' + '.join(_missing_sql(c) for c in BAR_LAYOUT)}) AS BIGINT) AS n_missing,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM minute_bars)) AS BIGINT) AS n_duplicates,
+       min(date) AS min_date,
+       max(date) AS max_date
+FROM minute_bars
+"""
+
+# Position, name, type and filled cells of every column.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS name, "
+    f"'{'string' if c == 'stock' else 'timestamp' if c == 'date' else 'double'}' AS type, "
+    f"CAST(count(*) - sum({_missing_sql(c)}) AS BIGINT) AS non_null FROM minute_bars"
+    for i, c in enumerate(BAR_LAYOUT)
+)
+
+# Rounded summary statistics of the price and volume columns.
+PRICE_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", CAST(count(v) AS BIGINT) AS count, round_even(avg(v), 0) AS mean,
+       round_even(stddev_samp(v), 0) AS std, round_even(min(v), 0) AS min,
+       round_even(quantile_cont(v, 0.25), 0) AS p25, round_even(quantile_cont(v, 0.5), 0) AS p50,
+       round_even(quantile_cont(v, 0.75), 0) AS p75, round_even(max(v), 0) AS max
+FROM (SELECT CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END AS v FROM minute_bars)"""
+    for c in PRICE_COLUMNS
+)
+
+# Distinct rows with their number of copies.
+BAR_DEDUP_SQL = f"""
+SELECT stock, date, close, count(*) AS copies
+FROM minute_bars GROUP BY {', '.join(BAR_LAYOUT)}
+"""
+
+# Hourly bars from distinct minute rows.
+BAR_RESAMPLE_SQL = """
+WITH d AS (
+    SELECT DISTINCT * FROM minute_bars WHERE date IS NOT NULL
+), v AS (
+    SELECT stock, date, date_trunc('hour', date) AS hour,
+           CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
+           CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
+           CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
+           CASE WHEN lower(CAST(close AS VARCHAR)) = 'nan' THEN NULL ELSE close END AS close,
+           CASE WHEN lower(CAST(volume AS VARCHAR)) = 'nan' THEN NULL ELSE volume END AS volume
+    FROM d
+), m AS (
+    SELECT stock, hour, date, min(open) AS open, max(high) AS high, min(low) AS low,
+           min(close) AS close, sum(volume) AS volume
+    FROM v GROUP BY stock, hour, date
+)
+SELECT stock, hour,
+       arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS close,
+       sum(volume) AS volume,
+       count(*) AS n_bars
+FROM m GROUP BY stock, hour
+"""
+
+# Bars from the report start on.
+BARS_SINCE_SQL = """
+SELECT stock, date, close FROM minute_bars WHERE date >= TIMESTAMPTZ '2020-01-01 00:00:00+00'
+"""
+
+# All bars of the stock with the most rows.
+STOCK_BARS_SQL = """
+SELECT stock, date, open, high, low, close, volume FROM minute_bars
+WHERE stock = (SELECT stock FROM minute_bars GROUP BY stock ORDER BY count(*) DESC, stock LIMIT 1)
+"""
+
+# Bars without the index series.
+EXCLUDE_SYMBOLS_SQL = """
+SELECT stock, date, close FROM minute_bars WHERE stock NOT IN ('IDX COMPOSITE', 'IDX BANKS')
+"""
+
+# Mean close per stock and minute since the report start.
+TREND_SERIES_SQL = """
+SELECT stock, date, avg(close) AS close FROM minute_bars
+WHERE date >= TIMESTAMPTZ '2020-01-01 00:00:00+00' AND close IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) = 'nan'
+GROUP BY stock, date
+"""
+
+# Earliest, latest and 70%-of-span cut.
+SPLIT_POINT_SQL = """
+SELECT min(date) AS min_date, max(date) AS max_date,
+       make_timestamp(epoch_us(min(date)) + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT))
+           AS split_date
+FROM minute_bars WHERE date IS NOT NULL
+"""
+
+# Train/test label per bar.
+TIME_SPLIT_SQL = """
+WITH c AS (
+    SELECT make_timestamp(epoch_us(min(date)) + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT))
+               AS cut
+    FROM minute_bars WHERE date IS NOT NULL
+)
+SELECT stock, date, CASE WHEN date < (SELECT cut FROM c) THEN 'train' ELSE 'test' END AS split
+FROM minute_bars WHERE date IS NOT NULL
+"""
+
+# Auto-binned histogram of closes since the report start.
+CLOSE_HISTOGRAM_SQL = """
+WITH v AS (
+    SELECT close AS v FROM minute_bars
+    WHERE date >= TIMESTAMPTZ '2020-01-01 00:00:00+00' AND close IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) = 'nan'
+), s AS (
+    SELECT count(*)::DOUBLE AS n, min(v) AS lo, max(v) - min(v) AS r,
+           quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v
+), k AS (
+    SELECT lo, r, CASE WHEN r = 0 THEN 1 ELSE CAST(ceil(r / least(r / (log2(n) + 1),
+           greatest(2 * iqr / pow(n, 1.0 / 3), r / (2 * sqrt(n))))) AS INTEGER) END AS k FROM s WHERE n > 0
+), b AS (
+    SELECT CASE WHEN r = 0 THEN 1
+                ELSE least(k, greatest(1, CAST(floor((v - lo) / r * k) AS INTEGER) + 1)) END AS g, v, lo, r, k
+    FROM v, k
+), fixed AS (
+    SELECT CASE WHEN g > 1 AND v < lo + (g - 1) * r / k THEN g - 1
+                WHEN g < k AND v >= lo + g * r / k THEN g + 1 ELSE g END AS bin FROM b
+), bins AS (
+    SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * r / k AS lo, lo + i * r / k AS hi
+    FROM k, range(1, k + 1) t(i)
+)
+SELECT bins.bin, bins.lo, bins.hi, CAST(count(fixed.bin) AS BIGINT) AS n
+FROM bins LEFT JOIN fixed ON bins.bin = fixed.bin
+GROUP BY bins.bin, bins.lo, bins.hi
+"""
+
+# DuckDB folds isnan() away using Parquet min/max statistics (which omit
+# NaN), so the SQL above tests for NaN through its text form instead.

@@ -112,3 +112,104 @@ def error_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     fc = forecasts(spark, base_dir).where(F.col("close").isNotNull() & F.col("prediction").isNotNull())
     values = fc.select("run_id", F.abs(F.col("close") - F.col("prediction")).alias("v")).where(~F.isnan("v"))
     return histogram.auto_histogram(values, ["run_id"]).select("run_id", "bin", "lo", "hi", "n")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over views run_importances and forecasts.
+
+# Non-zero importances rounded half-even to five places.
+FEATURE_IMPORTANCES_SQL = """
+SELECT run_id, slot, feature, round_even(importance, 5) AS importance
+FROM run_importances WHERE importance <> 0
+"""
+
+# Every slot ranked by raw importance.
+RANK_FEATURES_SQL = """
+SELECT run_id,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY importance DESC, slot) AS INTEGER) AS rank,
+       slot, feature, importance
+FROM run_importances
+"""
+
+# Non-zero rounded importances ranked for the chart.
+IMPORTANCE_REPORT_SQL = """
+WITH f AS (SELECT run_id, slot, feature, round_even(importance, 5) AS importance
+           FROM run_importances WHERE importance <> 0)
+SELECT run_id,
+       CAST(row_number() OVER (PARTITION BY run_id ORDER BY importance DESC, slot) AS INTEGER) AS rank,
+       feature, importance
+FROM f
+"""
+
+# The ten best features of each run.
+TOP_FEATURES_SQL = f"""
+SELECT * FROM ({IMPORTANCE_REPORT_SQL}) WHERE rank <= 10
+"""
+
+# Absolute error of every stored forecast.
+ABS_ERROR_SQL = """
+SELECT run_id, stock, date, close, prediction, abs(close - prediction) AS abs_error FROM forecasts
+"""
+
+# Mean actual and predicted close per run, stock and time.
+ACTUAL_VS_PREDICTED_SQL = """
+SELECT run_id, stock, date, avg(close) AS close, avg(prediction) AS prediction
+FROM forecasts GROUP BY run_id, stock, date
+"""
+
+# Forecast rows per stock.
+DISTINCT_SYMBOLS_SQL = """
+SELECT stock, count(*) AS n_rows FROM forecasts GROUP BY stock
+"""
+
+_USABLE = """
+SELECT * FROM forecasts
+WHERE close IS NOT NULL AND prediction IS NOT NULL AND NOT lower(CAST(close AS VARCHAR)) = 'nan' AND NOT lower(CAST(prediction AS VARCHAR)) = 'nan'
+"""
+
+
+def _metrics_sql(keys: str) -> str:
+    return f"""
+WITH u AS ({_USABLE}), m AS (SELECT {keys}, avg(close) AS mc FROM u GROUP BY {keys})
+SELECT {keys}, count(*) AS n,
+       CASE WHEN sum((close - mc) * (close - mc)) = 0 THEN NULL
+            ELSE 1 - sum((close - prediction) * (close - prediction)) / sum((close - mc) * (close - mc)) END AS r2,
+       sqrt(avg((close - prediction) * (close - prediction))) AS rmse,
+       avg(abs(close - prediction)) AS mae
+FROM u JOIN m USING ({keys}) GROUP BY {keys}
+"""
+
+
+# Pooled fit quality per run.
+REGRESSION_METRICS_SQL = _metrics_sql("run_id")
+
+# Fit quality per run and stock.
+REGRESSION_METRICS_BY_STOCK_SQL = _metrics_sql("run_id, stock")
+
+# Auto-binned histogram of absolute errors per run.
+ERROR_HISTOGRAM_SQL = """
+WITH v AS (
+    SELECT run_id, abs(close - prediction) AS v FROM forecasts
+    WHERE close IS NOT NULL AND prediction IS NOT NULL AND NOT lower(CAST(abs(close - prediction) AS VARCHAR)) = 'nan'
+), s AS (
+    SELECT run_id, count(*)::DOUBLE AS n, min(v) AS lo, max(v) - min(v) AS r,
+           quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v GROUP BY run_id
+), k AS (
+    SELECT run_id, lo, r, CASE WHEN r = 0 THEN 1 ELSE CAST(ceil(r / least(r / (log2(n) + 1),
+           greatest(2 * iqr / pow(n, 1.0 / 3), r / (2 * sqrt(n))))) AS INTEGER) END AS k FROM s
+), b AS (
+    SELECT v.run_id, v.v, k.lo, k.r, k.k,
+           CASE WHEN k.r = 0 THEN 1
+                ELSE least(k.k, greatest(1, CAST(floor((v.v - k.lo) / k.r * k.k) AS INTEGER) + 1)) END AS g
+    FROM v JOIN k USING (run_id)
+), fixed AS (
+    SELECT run_id, CASE WHEN g > 1 AND v < lo + (g - 1) * r / k THEN g - 1
+                        WHEN g < k AND v >= lo + g * r / k THEN g + 1 ELSE g END AS bin FROM b
+), bins AS (
+    SELECT run_id, CAST(i AS INTEGER) AS bin, lo + (i - 1) * r / k AS lo, lo + i * r / k AS hi
+    FROM k, range(1, k + 1) t(i)
+)
+SELECT bins.run_id, bins.bin, bins.lo, bins.hi, CAST(count(fixed.bin) AS BIGINT) AS n
+FROM bins LEFT JOIN fixed ON bins.run_id = fixed.run_id AND bins.bin = fixed.bin
+GROUP BY bins.run_id, bins.bin, bins.lo, bins.hi
+"""

@@ -68,3 +68,43 @@ def approx_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01)
         F.approx_count_distinct(normalized_symbol("symbol"), rsd).cast("bigint").alias("n_symbols"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over a view named trade_ticks.
+
+# Lateness and re-delivery per ticker and UTC day.
+LATE_TICK_AUDIT_SQL = """
+WITH t AS (
+    SELECT upper(trim(symbol)) AS symbol, tick_id, ts, received_at FROM trade_ticks
+), firsts AS (
+    SELECT symbol, tick_id, arg_min(ts, received_at) AS ts, min(received_at) AS received_at
+    FROM t GROUP BY symbol, tick_id
+), d AS (
+    SELECT symbol, CAST(ts AS DATE) AS day,
+           (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS delay FROM firsts
+), agg AS (
+    SELECT symbol, day, count(*) AS n_ticks, count(*) FILTER (WHERE delay > 120) AS n_late,
+           max(delay) AS max_delay_s FROM d GROUP BY symbol, day
+), rows AS (
+    SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS n_rows FROM t GROUP BY symbol, CAST(ts AS DATE)
+)
+SELECT rows.symbol, rows.day, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_ticks AS BIGINT) AS n_ticks,
+       CAST(n_late AS BIGINT) AS n_late, CAST(max_delay_s AS DOUBLE) AS max_delay_s
+FROM rows JOIN agg USING (symbol, day)
+"""
+
+# Feed quality counts per ticker.
+TICK_QUALITY_PROFILE_SQL = """
+WITH t AS (SELECT upper(trim(symbol)) AS symbol, symbol AS raw, * EXCLUDE (symbol) FROM trade_ticks),
+per AS (
+    SELECT symbol, tick_id, count(*) AS rows_, max(CASE WHEN size IS NULL THEN 1 ELSE 0 END) AS ns,
+           max(CASE WHEN side IS NULL THEN 1 ELSE 0 END) AS nd, max(CASE WHEN price <= 0 THEN 1 ELSE 0 END) AS bp
+    FROM t GROUP BY symbol, tick_id
+)
+SELECT per.symbol, CAST(sum(rows_) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_ticks,
+       CAST((SELECT count(DISTINCT raw) FROM t WHERE t.symbol = per.symbol) AS BIGINT) AS n_variants,
+       CAST(sum(ns) AS BIGINT) AS n_null_size, CAST(sum(nd) AS BIGINT) AS n_null_side,
+       CAST(sum(bp) AS BIGINT) AS n_bad_price
+FROM per GROUP BY per.symbol
+"""

@@ -134,3 +134,202 @@ def dominant_cycle_period(spark, base_dir):
 
 def hilbert_trendline(spark, base_dir):
     return _recurrent(spark, base_dir, "ht_trendline")
+
+
+# DuckDB reference SQL. Every query starts from the same minute bars (first
+# delivery of each trade, normalised ticker, UTC minute) numbered per ticker.
+_BARS = """
+WITH firsts AS (
+    SELECT tick_id, upper(trim(symbol)) AS symbol,
+           arg_min(ts, received_at) AS ts, arg_min(price, received_at) AS price,
+           arg_min(size, received_at) AS size
+    FROM trade_ticks GROUP BY tick_id, upper(trim(symbol))
+), bars AS (
+    SELECT symbol, date_trunc('minute', ts) AS date,
+           arg_min(price, (ts, tick_id)) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, (ts, tick_id)) AS close, CAST(sum(size) AS DOUBLE) AS volume
+    FROM firsts GROUP BY symbol, date_trunc('minute', ts)
+), b AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS rn,
+           lag(close) OVER (PARTITION BY symbol ORDER BY date) AS c1,
+           lag(high) OVER (PARTITION BY symbol ORDER BY date) AS h1,
+           lag(low) OVER (PARTITION BY symbol ORDER BY date) AS l1
+    FROM bars
+)
+"""
+
+
+def _frame(n: int) -> str:
+    return f"(PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+# Typical price of each bar.
+TYPICAL_PRICE_SQL = _BARS + "SELECT symbol, date, (high + low + close) / 3.0 AS typprice FROM b"
+
+# True range against the previous close.
+TRUE_RANGE_SQL = _BARS + """
+SELECT symbol, date,
+       CASE WHEN rn >= 2 THEN greatest(high, c1) - least(low, c1) END AS trange
+FROM b"""
+
+# Simple moving averages of close.
+SMA_SQL = _BARS + f"""
+SELECT symbol, date,
+       CASE WHEN rn >= 5 THEN avg(close) OVER {_frame(5)} END AS sma5,
+       CASE WHEN rn >= 10 THEN avg(close) OVER {_frame(10)} END AS sma10,
+       CASE WHEN rn >= 15 THEN avg(close) OVER {_frame(15)} END AS sma15,
+       CASE WHEN rn >= 20 THEN avg(close) OVER {_frame(20)} END AS sma20
+FROM b"""
+
+# Bollinger bands: 20-bar mean plus/minus two population deviations.
+BOLLINGER_SQL = _BARS + f"""
+, s AS (
+    SELECT symbol, date, rn, avg(close) OVER {_frame(20)} AS m,
+           CASE WHEN max(close) OVER {_frame(20)} = min(close) OVER {_frame(20)} THEN 0.0
+                ELSE stddev_pop(close) OVER {_frame(20)} END AS sd
+    FROM b
+)
+SELECT symbol, date,
+       CASE WHEN rn >= 20 THEN m + 2 * sd END AS upperband,
+       CASE WHEN rn >= 20 THEN m END AS middleband,
+       CASE WHEN rn >= 20 THEN m - 2 * sd END AS lowerband
+FROM s"""
+
+# Triangular moving averages: a mean of means.
+TRIMA_SQL = _BARS + f"""
+, i AS (
+    SELECT symbol, date, rn,
+           CASE WHEN rn >= 3 THEN avg(close) OVER {_frame(3)} END AS i5,
+           CASE WHEN rn >= 5 THEN avg(close) OVER {_frame(5)} END AS i10,
+           CASE WHEN rn >= 10 THEN avg(close) OVER {_frame(10)} END AS i20
+    FROM b
+)
+SELECT symbol, date,
+       CASE WHEN rn >= 5 THEN avg(i5) OVER {_frame(3)} END AS trima5,
+       CASE WHEN rn >= 10 THEN avg(i10) OVER {_frame(6)} END AS trima10,
+       CASE WHEN rn >= 20 THEN avg(i20) OVER {_frame(11)} END AS trima20
+FROM i"""
+
+# Absolute price oscillator: 12-bar minus 26-bar mean of close.
+APO_SQL = _BARS + f"""
+SELECT symbol, date,
+       CASE WHEN rn >= 26 THEN avg(close) OVER {_frame(12)} - avg(close) OVER {_frame(26)} END AS apo
+FROM b"""
+
+# Percentage price oscillator.
+PPO_SQL = _BARS + f"""
+, s AS (SELECT symbol, date, rn, avg(close) OVER {_frame(12)} AS f, avg(close) OVER {_frame(26)} AS sl FROM b)
+SELECT symbol, date,
+       CASE WHEN rn >= 26 THEN CASE WHEN sl = 0 THEN 0.0 ELSE 100.0 * (f - sl) / sl END END AS pro
+FROM s"""
+
+# Momentum: change of close over N bars.
+MOMENTUM_SQL = _BARS + """
+SELECT symbol, date,
+       close - lag(close, 10) OVER (PARTITION BY symbol ORDER BY date) AS mom10,
+       close - lag(close, 15) OVER (PARTITION BY symbol ORDER BY date) AS mom15,
+       close - lag(close, 20) OVER (PARTITION BY symbol ORDER BY date) AS mom20
+FROM b"""
+
+# Rate of change of close in percent.
+ROC_SQL = _BARS + """
+, l AS (
+    SELECT symbol, date, close,
+           lag(close, 5) OVER (PARTITION BY symbol ORDER BY date) AS p5,
+           lag(close, 10) OVER (PARTITION BY symbol ORDER BY date) AS p10,
+           lag(close, 20) OVER (PARTITION BY symbol ORDER BY date) AS p20
+    FROM b
+)
+SELECT symbol, date,
+       CASE WHEN p5 = 0 THEN 0.0 ELSE 100.0 * (close - p5) / p5 END AS roc5,
+       CASE WHEN p10 = 0 THEN 0.0 ELSE 100.0 * (close - p10) / p10 END AS roc10,
+       CASE WHEN p20 = 0 THEN 0.0 ELSE 100.0 * (close - p20) / p20 END AS roc20
+FROM l"""
+
+_FASTK = f"""
+, k AS (
+    SELECT symbol, date, rn,
+           CASE WHEN rn >= 5 THEN
+               CASE WHEN max(high) OVER {_frame(5)} = min(low) OVER {_frame(5)} THEN 0.0
+                    ELSE 100.0 * (close - min(low) OVER {_frame(5)})
+                         / (max(high) OVER {_frame(5)} - min(low) OVER {_frame(5)}) END
+           END AS fastk
+    FROM b
+)
+"""
+
+# Fast stochastic: %K over 5 bars and its 3-bar mean.
+STOCH_FAST_SQL = _BARS + _FASTK + f"""
+SELECT symbol, date, fastk, CASE WHEN rn >= 7 THEN avg(fastk) OVER {_frame(3)} END AS fastd
+FROM k"""
+
+# Slow stochastic: 3-bar mean of %K, then its 3-bar mean.
+STOCH_SLOW_SQL = _BARS + _FASTK + f"""
+, s AS (SELECT symbol, date, rn, CASE WHEN rn >= 7 THEN avg(fastk) OVER {_frame(3)} END AS slowk FROM k)
+SELECT symbol, date, slowk, CASE WHEN rn >= 9 THEN avg(slowk) OVER {_frame(3)} END AS slowd
+FROM s"""
+
+# Williams %R over 14 bars.
+WILLIAMS_R_SQL = _BARS + f"""
+, r AS (SELECT symbol, date, rn, close, max(high) OVER {_frame(14)} AS hh, min(low) OVER {_frame(14)} AS ll FROM b)
+SELECT symbol, date,
+       CASE WHEN rn >= 14 THEN CASE WHEN hh = ll THEN 0.0 ELSE -100.0 * (hh - close) / (hh - ll) END END AS willr
+FROM r"""
+
+# Ultimate oscillator over 7, 14 and 28 bars.
+ULTIMATE_OSCILLATOR_SQL = _BARS + f"""
+, p AS (
+    SELECT symbol, date, rn,
+           CASE WHEN rn >= 2 THEN close - least(low, c1) END AS bp,
+           CASE WHEN rn >= 2 THEN greatest(high, c1) - least(low, c1) END AS tr
+    FROM b
+), a AS (
+    SELECT symbol, date, rn,
+           sum(bp) OVER {_frame(7)} AS b7, sum(tr) OVER {_frame(7)} AS t7,
+           sum(bp) OVER {_frame(14)} AS b14, sum(tr) OVER {_frame(14)} AS t14,
+           sum(bp) OVER {_frame(28)} AS b28, sum(tr) OVER {_frame(28)} AS t28
+    FROM p
+)
+SELECT symbol, date,
+       CASE WHEN rn >= 29 THEN 100.0 * (4 * (CASE WHEN t7 = 0 THEN 0.0 ELSE b7 / t7 END)
+                                   + 2 * (CASE WHEN t14 = 0 THEN 0.0 ELSE b14 / t14 END)
+                                   + (CASE WHEN t28 = 0 THEN 0.0 ELSE b28 / t28 END)) / 7.0 END AS ultosc
+FROM a"""
+
+# Rolling 5-bar beta of the low's returns on the high's returns.
+BETA_SQL = _BARS + f"""
+, r AS (
+    SELECT symbol, date, rn,
+           CASE WHEN rn >= 2 THEN CASE WHEN l1 = 0 THEN 0.0 ELSE low / l1 - 1 END END AS ry,
+           CASE WHEN rn >= 2 THEN CASE WHEN h1 = 0 THEN 0.0 ELSE high / h1 - 1 END END AS rx
+    FROM b
+), s AS (
+    SELECT symbol, date, rn, covar_pop(ry, rx) OVER {_frame(5)} AS cv, var_pop(rx) OVER {_frame(5)} AS vx,
+           max(rx) OVER {_frame(5)} AS mx, min(rx) OVER {_frame(5)} AS mn
+    FROM r
+)
+SELECT symbol, date,
+       CASE WHEN rn >= 6 THEN CASE WHEN mx = mn OR vx = 0 THEN 0.0 ELSE cv / vx END END AS beta
+FROM s"""
+
+# Commodity channel index of the typical price.
+CCI_SQL = _BARS + f"""
+, t AS (SELECT symbol, date, rn, (high + low + close) / 3.0 AS tp FROM b),
+m AS (
+    SELECT symbol, date, rn, tp,
+           avg(tp) OVER {_frame(5)} AS m5, list(tp) OVER {_frame(5)} AS v5,
+           max(tp) OVER {_frame(5)} = min(tp) OVER {_frame(5)} AS f5,
+           avg(tp) OVER {_frame(10)} AS m10, list(tp) OVER {_frame(10)} AS v10,
+           max(tp) OVER {_frame(10)} = min(tp) OVER {_frame(10)} AS f10,
+           avg(tp) OVER {_frame(15)} AS m15, list(tp) OVER {_frame(15)} AS v15,
+           max(tp) OVER {_frame(15)} = min(tp) OVER {_frame(15)} AS f15
+    FROM t
+)
+SELECT symbol, date,
+       CASE WHEN rn >= 5 THEN CASE WHEN f5 THEN 0.0 ELSE (tp - m5) /
+            (0.015 * list_sum(list_transform(v5, lambda x: abs(x - m5))) / 5) END END AS cci5,
+       CASE WHEN rn >= 10 THEN CASE WHEN f10 THEN 0.0 ELSE (tp - m10) /
+            (0.015 * list_sum(list_transform(v10, lambda x: abs(x - m10))) / 10) END END AS cci10,
+       CASE WHEN rn >= 15 THEN CASE WHEN f15 THEN 0.0 ELSE (tp - m15) /
+            (0.015 * list_sum(list_transform(v15, lambda x: abs(x - m15))) / 15) END END AS cci15
+FROM m"""

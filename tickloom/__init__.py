@@ -16,4 +16,19 @@ Layout:
 * ``streaming`` - Structured Streaming jobs over the trade feed
 """
 
+import sys as _sys
+
 __all__ = ["sources", "operators", "functions", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to
+    Python workers, so executors need no installed copy of the package."""
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
+
+_ship_by_value()

@@ -62,9 +62,9 @@ OHLCV_BARS_SQL = """
 WITH firsts AS (
     SELECT tick_id,
            upper(trim(symbol)) AS symbol,
-           arg_min(ts, received_at) AS ts,
-           arg_min(price, received_at) AS price,
-           arg_min(size, received_at) AS size
+           arg_min_null(ts, received_at) AS ts,
+           arg_min_null(price, received_at) AS price,
+           arg_min_null(size, received_at) AS size
     FROM trade_ticks
     GROUP BY tick_id, upper(trim(symbol))
 )

@@ -78,7 +78,7 @@ LATE_TICK_AUDIT_SQL = """
 WITH t AS (
     SELECT upper(trim(symbol)) AS symbol, tick_id, ts, received_at FROM trade_ticks
 ), firsts AS (
-    SELECT symbol, tick_id, arg_min(ts, received_at) AS ts, min(received_at) AS received_at
+    SELECT symbol, tick_id, arg_min_null(ts, received_at) AS ts, min(received_at) AS received_at
     FROM t GROUP BY symbol, tick_id
 ), d AS (
     SELECT symbol, CAST(ts AS DATE) AS day,

@@ -167,10 +167,16 @@ def top_feature_refit(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
 
 
 def horizon_rows(features: DataFrame, h: int) -> DataFrame:
-    """Rows with a unique (stock, date), labelled by the close h rows later."""
-    w_key = Window.partitionBy("stock", "date")
-    unique = features.withColumn("_dup", F.count(F.lit(1)).over(w_key)).where(F.col("_dup") == 1).drop("_dup")
+    """Rows with a unique (stock, date), labelled by the close h rows later.
+
+    Both steps use one per-stock window in date order: a repeated date sits
+    next to its twin, so comparing with the neighbours finds it, and the
+    second window reuses the first one's partitioning and sort.
+    """
     w = Window.partitionBy("stock").orderBy("date")
+    alone = ((F.lag("date").over(w).isNull() | (F.lag("date").over(w) != F.col("date")))
+             & (F.lead("date").over(w).isNull() | (F.lead("date").over(w) != F.col("date"))))
+    unique = features.withColumn("_alone", alone).where("_alone").drop("_alone")
     return (unique.withColumn("label", F.lead(LABEL, h).over(w))
             .withColumn("label_date", F.lead("date", h).over(w))
             .where(F.col("label").isNotNull()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.tables import read_table
-from tickloom.sources.ticks import first_deliveries, normalized_symbol
+from tickloom.sources.ticks import normalized_symbol
 
 
 def ticks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,49 +16,57 @@ def ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_tick_audit(spark: SparkSession, base_dir: str, late_after_s: float = 120.0) -> DataFrame:
     """Per ticker and UTC day: deliveries, trades, late trades, worst delay.
 
-    Each trade counts once with its first delivery; the delay is that
+    One pass over the feed: a hash aggregate per trade (keyed by tick_id, so
+    a hot ticker spreads evenly) yields its delivery count, its time and its
+    first arrival; a second, much smaller aggregate rolls trades up to
+    (ticker, day). Every delivery of a trade carries the trade's own ts, so
+    its deliveries fall on the trade's day. The delay is the first
     delivery's ``received_at`` minus ``ts`` (negative under clock skew).
-    Delivered-row counts come from a separate partial aggregate over the raw
-    rows, so neither side needs more than a hash aggregate.
     """
     raw = ticks(spark, base_dir)
-    firsts = first_deliveries(raw, ["ts"])
+    per_trade = raw.groupBy("tick_id", normalized_symbol("symbol").alias("symbol")).agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.min_by("ts", "received_at").alias("ts"),
+        F.min("received_at").alias("received_at"),
+    )
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000.0
-    per_trade = firsts.select("symbol", F.to_date("ts").alias("day"), delay.alias("delay"))
-    trades = per_trade.groupBy("symbol", "day").agg(
-        F.count(F.lit(1)).alias("n_ticks"),
-        F.count(F.when(F.col("delay") > late_after_s, 1)).alias("n_late"),
-        F.max("delay").alias("max_delay_s"),
+    return (
+        per_trade.select("symbol", F.to_date("ts").alias("day"), "_deliveries", delay.alias("_delay"))
+        .groupBy("symbol", "day")
+        .agg(
+            F.sum("_deliveries").cast("bigint").alias("n_rows"),
+            F.count(F.lit(1)).cast("bigint").alias("n_ticks"),
+            F.count(F.when(F.col("_delay") > late_after_s, 1)).cast("bigint").alias("n_late"),
+            F.max("_delay").alias("max_delay_s"),
+        )
     )
-    rows = raw.groupBy(normalized_symbol("symbol").alias("symbol"), F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"))
-    return rows.join(trades, ["symbol", "day"], "left").select(
-        "symbol", "day", F.col("n_rows").cast("bigint"),
-        F.coalesce("n_ticks", F.lit(0)).cast("bigint").alias("n_ticks"),
-        F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"), "max_delay_s")
 
 
 def tick_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per normalised ticker: deliveries, trades, raw spellings, bad fields."""
+    """Per normalised ticker: deliveries, trades, raw spellings, bad fields.
+
+    One pass over the feed: per trade, its delivery count, whether any
+    delivery lacks a size or side or has a non-positive price, and the set
+    of raw ticker spellings it arrived under (a handful per trade); per
+    ticker, the sums and the union of those spelling sets. The per-ticker
+    set of distinct spelling sets stays as small as the ticker's spellings.
+    """
     raw = ticks(spark, base_dir)
-    sym = normalized_symbol("symbol").alias("symbol")
-    per_trade = raw.groupBy("tick_id", sym).agg(
+    per_trade = raw.groupBy("tick_id", normalized_symbol("symbol").alias("symbol")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(F.col("size").isNull().cast("int")).alias("_null_size"),
         F.max(F.col("side").isNull().cast("int")).alias("_null_side"),
         F.max((F.col("price") <= 0).cast("int")).alias("_bad_price"),
+        F.array_sort(F.collect_set("symbol")).alias("_spellings"),
     )
-    counts = per_trade.groupBy("symbol").agg(
+    return per_trade.groupBy("symbol").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_ticks"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_spellings")))).cast("bigint").alias("n_variants"),
         F.sum("_null_size").cast("bigint").alias("n_null_size"),
         F.sum("_null_side").cast("bigint").alias("n_null_side"),
         F.sum("_bad_price").cast("bigint").alias("n_bad_price"),
     )
-    variants = (raw.select(sym, F.col("symbol").alias("raw")).distinct()
-                .groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("n_variants")))
-    return counts.join(variants, "symbol").select(
-        "symbol", "n_rows", "n_ticks", "n_variants", "n_null_size", "n_null_side", "n_bad_price")
 
 
 def approx_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

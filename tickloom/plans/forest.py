@@ -14,7 +14,6 @@ metrics and the feature importances.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor

@@ -8,7 +8,6 @@ executor never takes written intermediates with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,11 +62,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, creating a private one only when unset.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that value
-    is always used as is. Only a session with nothing configured (a laptop or
-    a test) gets a fresh folder of its own.
+    is always used as is. Only a local session with nothing configured (a
+    laptop or a test) gets a fresh folder of its own; a cluster session
+    without one is an error, since a machine-local folder would not survive
+    the loss of that machine.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "jobs store intermediates and stream state there")
         root = tempfile.mkdtemp(prefix="tickloom-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = checkpoint_root(spark) or root
@@ -80,28 +85,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/tickloom-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local URI."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def path_exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a path exists, asked through Hadoop so any filesystem works."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(uri)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
 __all__ = [
     "SESSION_DEFAULTS", "build_session", "checkpoint_root", "ensure_checkpoint_dir",
-    "work_dir", "local_path", "is_local", "path_exists", "os",
+    "work_dir",
 ]

@@ -32,14 +32,16 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sorted(df: pd.DataFrame) -> pd.DataFrame:
-    keys = [c for c in df.columns if not pd.api.types.is_float_dtype(df[c])
-            and df[c].map(lambda v: isinstance(v, (list, np.ndarray))).sum() == 0]
-    if not keys:
-        keys = list(df.columns)
-    tmp = df.copy()
-    for c in keys:
-        tmp[c] = tmp[c].astype(str)
-    order = tmp.sort_values(keys, kind="stable").index
+    """Rows in a canonical order: by every column, floats rounded so that
+    last-bit differences between engines do not change the order."""
+    tmp = pd.DataFrame(index=df.index)
+    for c in df.columns:
+        col = df[c]
+        if pd.api.types.is_float_dtype(col):
+            tmp[c] = col.round(6).map(lambda v: "nan" if pd.isna(v) else f"{v:.6f}")
+        else:
+            tmp[c] = col.astype(str)
+    order = tmp.sort_values(list(df.columns), kind="stable").index
     return df.loc[order].reset_index(drop=True)
 
 

@@ -24,6 +24,13 @@ CASES = {
     "williams_r": (tick_indicators.williams_percent_r, tick_indicators.WILLIAMS_R_SQL),
     "ultimate_oscillator": (tick_indicators.ultimate_oscillator, tick_indicators.ULTIMATE_OSCILLATOR_SQL),
     "beta": (tick_indicators.rolling_beta, tick_indicators.BETA_SQL),
+    "ema": (tick_indicators.exponential_moving_averages, tick_indicators.EMA_SQL),
+    "macd": (tick_indicators.macd_lines, tick_indicators.MACD_SQL),
+    "rsi": (tick_indicators.relative_strength_index, tick_indicators.RSI_SQL),
+    "stoch_rsi": (tick_indicators.stochastic_rsi, tick_indicators.STOCH_RSI_SQL),
+    "atr": (tick_indicators.average_true_range, tick_indicators.ATR_SQL),
+    "adx": (tick_indicators.average_directional_index, tick_indicators.ADX_SQL),
+    "kama": (tick_indicators.kaufman_adaptive_averages, tick_indicators.KAMA_SQL),
     "late_tick_audit": (tick_audits.late_tick_audit, tick_audits.LATE_TICK_AUDIT_SQL),
     "tick_quality_profile": (tick_audits.tick_quality_profile, tick_audits.TICK_QUALITY_PROFILE_SQL),
     "bar_quality_profile": (bar_reports.bar_quality_profile, bar_reports.BAR_QUALITY_PROFILE_SQL),
@@ -58,7 +65,7 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert_frames_match(job(spark, sf_small), duckdb_on(sf_small).execute(sql).df())
 
 
-ODD_CASES = ["ohlcv_bars", "sma", "cci", "bar_quality_profile", "column_profile", "price_describe",
+ODD_CASES = ["ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx", "kama", "bar_quality_profile", "column_profile", "price_describe",
              "bar_dedup", "bar_resample", "trend_series", "close_histogram", "regression_metrics",
              "error_histogram", "importance_report", "late_tick_audit", "tick_quality_profile"]
 

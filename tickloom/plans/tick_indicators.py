@@ -333,3 +333,163 @@ SELECT symbol, date,
        CASE WHEN rn >= 15 THEN CASE WHEN f15 THEN 0.0 ELSE (tp - m15) /
             (0.015 * list_sum(list_transform(v15, lambda x: abs(x - m15))) / 15) END END AS cci15
 FROM m"""
+
+
+# Recurrences in DuckDB: recursive CTEs walk each ticker's bars one row at a
+# time, one chain per (ticker, period), seeded as the definitions say.
+_RBARS = _BARS.replace("WITH firsts", "WITH RECURSIVE firsts")
+
+
+def _periods(values) -> str:
+    return "(VALUES " + ", ".join(f"({v})" for v in values) + ")"
+
+
+def _smoothed(name: str, source: str, value: str, cumulative: str, periods, seed_row: str, weight: str,
+              extra_key: str = "") -> str:
+    """Recursive CTE ``name(symbol, p, rn, y)`` over ``source``.
+
+    Seeded at row ``seed_row`` (an expression of p) with ``cumulative / p``,
+    then y = y + (value - y) * weight (an expression of p).
+    """
+    key_join = f" AND {source}.{extra_key} = s.p" if extra_key else ""
+    anchor_src = (f"{source} JOIN {_periods(periods)} q(p) ON {source}.rn = {seed_row.replace('p', 'q.p')}"
+                  if not extra_key else f"{source} JOIN {_periods(periods)} q(p) ON {source}.{extra_key} = q.p "
+                                        f"AND {source}.rn = {seed_row.replace('p', 'q.p')}")
+    return f"""
+{name} AS (
+    SELECT {source}.symbol, q.p, {source}.rn, {source}.{cumulative} / q.p AS y FROM {anchor_src}
+    UNION ALL
+    SELECT {source}.symbol, s.p, {source}.rn, s.y + ({source}.{value} - s.y) * ({weight.replace('p', 's.p')})
+    FROM {name} s JOIN {source} ON {source}.symbol = s.symbol AND {source}.rn = s.rn + 1{key_join}
+)"""
+
+
+_CLOSE_SUMS = """
+, v AS (
+    SELECT symbol, rn, date, close AS x,
+           sum(close) OVER (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS cs
+    FROM b
+)"""
+
+
+def _pivot(cte: str, cols: dict[str, str]) -> str:
+    picks = ",\n       ".join(f"max({expr}) FILTER (WHERE {cte}.p = {p}) AS {name}"
+                              for name, (p, expr) in cols.items())
+    return f"""
+SELECT b.symbol, b.date,
+       {picks}
+FROM b LEFT JOIN {cte} ON {cte}.symbol = b.symbol AND {cte}.rn = b.rn
+GROUP BY b.symbol, b.date"""
+
+
+# Exponential moving averages seeded with the simple mean.
+EMA_SQL = _RBARS + _CLOSE_SUMS + "," + _smoothed("e", "v", "x", "cs", (5, 10, 15, 20), "p", "2.0 / (p + 1)") \
+    + _pivot("e", {f"ema{n}": (n, "e.y") for n in (5, 10, 15, 20)})
+
+# MACD lines: fast minus slow EMA for five period pairs.
+MACD_SQL = _RBARS + _CLOSE_SUMS + "," + _smoothed("e", "v", "x", "cs", (5, 10, 12, 15, 20, 26), "p",
+                                                   "2.0 / (p + 1)") + """
+, w AS (""" + _pivot("e", {f"e{n}": (n, "e.y") for n in (5, 10, 12, 15, 20, 26)}) + """
+)
+SELECT symbol, date, e5 - e10 AS macd510, e5 - e20 AS macd520, e10 - e20 AS macd1020,
+       e15 - e20 AS macd1520, e12 - e26 AS macd1226
+FROM w"""
+
+_GAINS = """
+, g AS (
+    SELECT symbol, rn, date,
+           CASE WHEN rn >= 2 THEN greatest(close - c1, 0) END AS gain,
+           CASE WHEN rn >= 2 THEN greatest(c1 - close, 0) END AS loss
+    FROM b
+), v AS (
+    SELECT *, sum(coalesce(gain, 0)) OVER w AS cg, sum(coalesce(loss, 0)) OVER w AS cl
+    FROM g WINDOW w AS (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING)
+)"""
+
+
+def _rsi_cte(periods) -> str:
+    return ("," + _smoothed("gs", "v", "gain", "cg", periods, "p + 1", "1.0 / p")
+            + "," + _smoothed("ls", "v", "loss", "cl", periods, "p + 1", "1.0 / p") + """
+, r AS (
+    SELECT gs.symbol, gs.p, gs.rn, CASE WHEN gs.y + ls.y = 0 THEN 0.0 ELSE 100.0 * gs.y / (gs.y + ls.y) END AS y
+    FROM gs JOIN ls ON gs.symbol = ls.symbol AND gs.p = ls.p AND gs.rn = ls.rn
+)""")
+
+
+# Relative strength index with Wilder smoothing.
+RSI_SQL = _RBARS + _GAINS + _rsi_cte((14, 8)) + _pivot("r", {"rsi14": (14, "r.y"), "rsi8": (8, "r.y")})
+
+# Stochastic RSI: 5-bar stochastic of RSI(14) and its 3-bar mean.
+STOCH_RSI_SQL = _RBARS + _GAINS + _rsi_cte((14,)) + """
+, k AS (
+    SELECT b.symbol, b.date, b.rn, r.y AS rsi,
+           min(r.y) OVER (PARTITION BY b.symbol ORDER BY b.rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS lo,
+           max(r.y) OVER (PARTITION BY b.symbol ORDER BY b.rn ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS hi
+    FROM b LEFT JOIN r ON r.symbol = b.symbol AND r.rn = b.rn
+), f AS (
+    SELECT symbol, date, rn,
+           CASE WHEN rn >= 19 THEN CASE WHEN hi - lo <= 1e-9 * greatest(1.0, abs(hi)) THEN 0.0
+                                   ELSE 100.0 * (rsi - lo) / (hi - lo) END END AS fastksr
+    FROM k
+)
+SELECT symbol, date, fastksr,
+       CASE WHEN rn >= 21 THEN avg(fastksr) OVER (PARTITION BY symbol ORDER BY rn
+                                                  ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) END AS fastdsr
+FROM f"""
+
+# Average true range with Wilder smoothing over 14 bars.
+ATR_SQL = _RBARS + """
+, t AS (
+    SELECT symbol, rn, date, CASE WHEN rn >= 2 THEN greatest(high, c1) - least(low, c1) END AS tr FROM b
+), v AS (
+    SELECT *, sum(coalesce(tr, 0)) OVER (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING) AS ct FROM t
+),""" + _smoothed("a", "v", "tr", "ct", (14,), "p + 1", "1.0 / p") + _pivot("a", {"atr": (14, "a.y")})
+
+# Average directional index over 5, 10 and 20 bars.
+ADX_SQL = _RBARS + """
+, m AS (
+    SELECT symbol, rn, date,
+           CASE WHEN rn >= 2 THEN CASE WHEN high - h1 > l1 - low AND high - h1 > 0 THEN high - h1 ELSE 0 END END AS pdm,
+           CASE WHEN rn >= 2 THEN CASE WHEN l1 - low > high - h1 AND l1 - low > 0 THEN l1 - low ELSE 0 END END AS mdm
+    FROM b
+), v AS (
+    SELECT *, sum(coalesce(pdm, 0)) OVER w AS cp, sum(coalesce(mdm, 0)) OVER w AS cm
+    FROM m WINDOW w AS (PARTITION BY symbol ORDER BY rn ROWS UNBOUNDED PRECEDING)
+),""" + _smoothed("ps", "v", "pdm", "cp", (5, 10, 20), "p + 1", "1.0 / p") + "," \
+    + _smoothed("ms", "v", "mdm", "cm", (5, 10, 20), "p + 1", "1.0 / p") + """
+, dx AS (
+    SELECT ps.symbol, ps.p, ps.rn,
+           CASE WHEN ps.y + ms.y = 0 THEN 0.0 ELSE 100.0 * abs(ps.y - ms.y) / (ps.y + ms.y) END AS dx
+    FROM ps JOIN ms ON ps.symbol = ms.symbol AND ps.p = ms.p AND ps.rn = ms.rn
+), dv AS (
+    SELECT *, sum(dx) OVER (PARTITION BY symbol, p ORDER BY rn ROWS UNBOUNDED PRECEDING) AS cd FROM dx
+),""" + _smoothed("ad", "dv", "dx", "cd", (5, 10, 20), "2 * p", "1.0 / p", extra_key="p") \
+    + _pivot("ad", {f"adx{n}": (n, "ad.y") for n in (5, 10, 20)})
+
+# Kaufman adaptive moving average over 10, 20 and 30 bars.
+KAMA_SQL = _RBARS + """
+, d AS (
+    SELECT symbol, rn, date, close, c1, abs(close - c1) AS step,
+           lag(close, 10) OVER w AS c10, lag(close, 20) OVER w AS c20, lag(close, 30) OVER w AS c30
+    FROM b WINDOW w AS (PARTITION BY symbol ORDER BY rn)
+), n AS (
+    SELECT *,
+           sum(step) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS n10,
+           sum(step) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20,
+           sum(step) OVER (PARTITION BY symbol ORDER BY rn ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS n30
+    FROM d
+), v AS (
+    SELECT symbol, rn, date, close, c1,
+           pow((CASE WHEN n10 > 0 THEN abs(close - c10) / n10 ELSE 0 END) * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc10,
+           pow((CASE WHEN n20 > 0 THEN abs(close - c20) / n20 ELSE 0 END) * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc20,
+           pow((CASE WHEN n30 > 0 THEN abs(close - c30) / n30 ELSE 0 END) * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc30
+    FROM n
+), k AS (
+    SELECT v.symbol, q.p, v.rn,
+           v.c1 + (CASE q.p WHEN 10 THEN v.sc10 WHEN 20 THEN v.sc20 ELSE v.sc30 END) * (v.close - v.c1) AS y
+    FROM v JOIN (VALUES (10), (20), (30)) q(p) ON v.rn = q.p + 1
+    UNION ALL
+    SELECT v.symbol, k.p, v.rn,
+           k.y + (CASE k.p WHEN 10 THEN v.sc10 WHEN 20 THEN v.sc20 ELSE v.sc30 END) * (v.close - k.y)
+    FROM k JOIN v ON v.symbol = k.symbol AND v.rn = k.rn + 1
+)""" + _pivot("k", {f"kama{n}": (n, "k.y") for n in (10, 20, 30)})

@@ -45,6 +45,7 @@ CASES = {
     "close_histogram": (bar_reports.close_histogram, bar_reports.CLOSE_HISTOGRAM_SQL),
     "split_point": (bar_reports.bar_split_point, bar_reports.SPLIT_POINT_SQL),
     "time_split": (bar_reports.bar_time_split, bar_reports.TIME_SPLIT_SQL),
+    "feature_columns": (bar_reports.feature_column_list, bar_reports.FEATURE_COLUMNS_SQL),
     "feature_importances": (run_reports.feature_importances, run_reports.FEATURE_IMPORTANCES_SQL),
     "rank_features": (run_reports.rank_features, run_reports.RANK_FEATURES_SQL),
     "importance_report": (run_reports.importance_report, run_reports.IMPORTANCE_REPORT_SQL),

@@ -316,3 +316,10 @@ GROUP BY bins.bin, bins.lo, bins.hi
 
 # DuckDB folds isnan() away using Parquet min/max statistics (which omit
 # NaN), so the SQL above tests for NaN through its text form instead.
+
+# The model's feature slots: every column but stock, date and close, in order.
+FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ordinal_position) - 1 AS INTEGER) AS slot, column_name AS feature
+FROM information_schema.columns
+WHERE table_name = 'minute_bars' AND column_name NOT IN ('stock', 'date', 'close')
+"""

@@ -103,3 +103,25 @@ def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     back = read_bars_csv(spark, path, bars.schema)
     assert back.exceptAll(bars).count() == 0 and bars.exceptAll(back).count() == 0
     assert back.count() == bars.count()
+
+
+def test_extracted_files_merge_like_archive_lines(spark, scratch):
+    from tickloom.plans.ingest import merge_extracted_files
+
+    dest = os.path.join(scratch, "out")
+    arc.archive_extract(_archives(spark), dest).collect()
+    found = arc.discover_files(spark, dest).collect()
+    assert sorted(os.path.basename(r["path"]) for r in found) == sorted(
+        ["AAA_with_indicators_.csv", "C_D_with_indicators_.csv", "B&B X_with_indicators_.csv"])
+    from_folder = merge_extracted_files(spark, dest)
+    from_archive = vendor_csv.merge_by_header(arc.stock_file_lines(_archives(spark)))
+    assert from_folder.exceptAll(from_archive).count() == 0 and from_archive.exceptAll(from_folder).count() == 0
+
+
+def test_lowercase_rejects_collisions(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 2)], "Open int, OPEN2 int")
+    assert vendor_csv.lowercase_columns(df).columns == ["open", "open2"]
+    with pytest.raises(ValueError):
+        vendor_csv.lowercase_columns(spark.createDataFrame([(1, 2)], "`Open` int, `oPEN` int"))

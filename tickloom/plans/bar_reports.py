@@ -121,11 +121,12 @@ def stocks_without_indexes(spark: SparkSession, base_dir: str) -> DataFrame:
     return exclude_symbols(minute_bars(spark, base_dir)).select("stock", "date", "close")
 
 
-def trend_series(spark: SparkSession, base_dir: str, start=REPORT_START) -> DataFrame:
-    """Mean close per stock and minute since the report start."""
+def trend_series(spark: SparkSession, base_dir: str, start=REPORT_START, grain: str | None = None) -> DataFrame:
+    """Mean close per stock and minute (or per ``grain``) since the report start."""
     bars = bars_since(minute_bars(spark, base_dir), start)
     close = profile.valid_value(bars, "close")
-    return (bars.select("stock", "date", close.alias("close"))
+    date = F.date_trunc(grain, "date") if grain else F.col("date")
+    return (bars.select("stock", date.alias("date"), close.alias("close"))
             .where(F.col("close").isNotNull())
             .groupBy("stock", "date").agg(F.avg("close").alias("close")))
 

@@ -64,9 +64,12 @@ def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_id", "stock", "date", "close", "prediction", "abs_error")
 
 
-def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean actual and predicted close per run, stock and time."""
-    return forecasts(spark, base_dir).groupBy("run_id", "stock", "date").agg(
+def actual_vs_predicted(spark: SparkSession, base_dir: str, grain: str | None = None) -> DataFrame:
+    """Mean actual and predicted close per run, stock and time (or ``grain``)."""
+    fc = forecasts(spark, base_dir)
+    if grain:
+        fc = fc.withColumn("date", F.date_trunc(grain, "date"))
+    return fc.groupBy("run_id", "stock", "date").agg(
         F.avg("close").alias("close"), F.avg("prediction").alias("prediction"))
 
 

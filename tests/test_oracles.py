@@ -46,6 +46,7 @@ CASES = {
     "split_point": (bar_reports.bar_split_point, bar_reports.SPLIT_POINT_SQL),
     "time_split": (bar_reports.bar_time_split, bar_reports.TIME_SPLIT_SQL),
     "feature_columns": (bar_reports.feature_column_list, bar_reports.FEATURE_COLUMNS_SQL),
+    "bar_gaps": (bar_reports.bar_gaps, bar_reports.BAR_GAPS_SQL),
     "feature_importances": (run_reports.feature_importances, run_reports.FEATURE_IMPORTANCES_SQL),
     "rank_features": (run_reports.rank_features, run_reports.RANK_FEATURES_SQL),
     "importance_report": (run_reports.importance_report, run_reports.IMPORTANCE_REPORT_SQL),
@@ -66,7 +67,7 @@ def test_matches_reference_sql(spark, sf_small, name):
     assert_frames_match(job(spark, sf_small), duckdb_on(sf_small).execute(sql).df())
 
 
-ODD_CASES = ["ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx", "kama", "bar_quality_profile", "column_profile", "price_describe",
+ODD_CASES = ["bar_gaps", "ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx", "kama", "bar_quality_profile", "column_profile", "price_describe",
              "bar_dedup", "bar_resample", "trend_series", "close_histogram", "regression_metrics",
              "error_histogram", "importance_report", "late_tick_audit", "tick_quality_profile"]
 

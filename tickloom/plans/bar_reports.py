@@ -163,6 +163,41 @@ def feature_column_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(i, n) for i, n in enumerate(names)], "slot int, feature string")
 
 
+SESSION_OPEN_MINUTE = 9 * 60 + 30    # 09:30, minutes after midnight UTC
+SESSION_CLOSE_MINUTE = 15 * 60 + 59  # 15:59, the last one-minute bar of a session
+SESSION_MINUTES = SESSION_CLOSE_MINUTE - SESSION_OPEN_MINUTE + 1
+
+
+def session_gaps(bars: DataFrame) -> DataFrame:
+    """Per stock and UTC day: session minutes with and without a bar.
+
+    Indicator frames count bars, not minutes, so a quiet stock's 20-bar
+    mean may span hours; this report sizes those gaps. n_bars counts
+    distinct session minutes with at least one row, n_missing the session
+    minutes without one, n_outside distinct minutes outside the session.
+    One exchange on (stock, day) serves both aggregation levels; a day of
+    one stock holds at most 1440 minutes.
+    """
+    minute = F.date_trunc("minute", "date")
+    of_day = F.hour(minute) * 60 + F.minute(minute)
+    rows = (bars.where(F.col("date").isNotNull())
+            .select("stock", F.to_date("date").alias("day"), minute.alias("minute"),
+                    of_day.between(SESSION_OPEN_MINUTE, SESSION_CLOSE_MINUTE).alias("in_session"))
+            .repartition("stock", "day"))
+    minutes = rows.groupBy("stock", "day", "minute", "in_session").agg(F.count(F.lit(1)).alias("_rows"))
+    n_bars = F.count(F.when(F.col("in_session"), 1))
+    return minutes.groupBy("stock", "day").agg(
+        n_bars.cast("bigint").alias("n_bars"),
+        (F.lit(SESSION_MINUTES) - n_bars).cast("bigint").alias("n_missing"),
+        F.count(F.when(~F.col("in_session"), 1)).cast("bigint").alias("n_outside"),
+        F.min("minute").alias("first_bar"),
+        F.max("minute").alias("last_bar"),
+    )
+
+
+def bar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return session_gaps(minute_bars(spark, base_dir))
+
 # ---------------------------------------------------------------------------
 # DuckDB reference SQL over a view named minute_bars.
 
@@ -225,7 +260,7 @@ BAR_RESAMPLE_SQL = """
 WITH d AS (
     SELECT DISTINCT * FROM minute_bars WHERE date IS NOT NULL
 ), v AS (
-    SELECT stock, date, date_trunc('hour', date) AS hour,
+    SELECT stock, date, timezone('UTC', date_trunc('hour', timezone('UTC', date))) AS hour,
            CASE WHEN lower(CAST(open AS VARCHAR)) = 'nan' THEN NULL ELSE open END AS open,
            CASE WHEN lower(CAST(high AS VARCHAR)) = 'nan' THEN NULL ELSE high END AS high,
            CASE WHEN lower(CAST(low AS VARCHAR)) = 'nan' THEN NULL ELSE low END AS low,
@@ -324,3 +359,17 @@ SELECT CAST(row_number() OVER (ORDER BY ordinal_position) - 1 AS INTEGER) AS slo
 FROM information_schema.columns
 WHERE table_name = 'minute_bars' AND column_name NOT IN ('stock', 'date', 'close')
 """
+
+# Session minutes with and without a bar per stock and day.
+BAR_GAPS_SQL = """
+WITH m AS (
+    SELECT DISTINCT stock, CAST(timezone('UTC', date) AS DATE) AS day, date_trunc('minute', date) AS minute,
+           hour(timezone('UTC', date)) * 60 + minute(timezone('UTC', date)) BETWEEN 570 AND 959 AS s
+    FROM minute_bars WHERE date IS NOT NULL
+)
+SELECT stock, day, CAST(count(*) FILTER (WHERE s) AS BIGINT) AS n_bars,
+       CAST(390 - count(*) FILTER (WHERE s) AS BIGINT) AS n_missing,
+       CAST(count(*) FILTER (WHERE NOT s) AS BIGINT) AS n_outside,
+       min(minute) AS first_bar, max(minute) AS last_bar
+FROM m GROUP BY stock, day
+"""

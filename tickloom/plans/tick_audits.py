@@ -89,13 +89,13 @@ WITH t AS (
     SELECT symbol, tick_id, arg_min_null(ts, received_at) AS ts, min(received_at) AS received_at
     FROM t GROUP BY symbol, tick_id
 ), d AS (
-    SELECT symbol, CAST(ts AS DATE) AS day,
+    SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day,
            (epoch_us(received_at) - epoch_us(ts)) / 1000000.0 AS delay FROM firsts
 ), agg AS (
     SELECT symbol, day, count(*) AS n_ticks, count(*) FILTER (WHERE delay > 120) AS n_late,
            max(delay) AS max_delay_s FROM d GROUP BY symbol, day
 ), rows AS (
-    SELECT symbol, CAST(ts AS DATE) AS day, count(*) AS n_rows FROM t GROUP BY symbol, CAST(ts AS DATE)
+    SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_rows FROM t GROUP BY symbol, CAST(timezone('UTC', ts) AS DATE)
 )
 SELECT rows.symbol, rows.day, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_ticks AS BIGINT) AS n_ticks,
        CAST(n_late AS BIGINT) AS n_late, CAST(max_delay_s AS DOUBLE) AS max_delay_s

@@ -51,3 +51,23 @@ def test_planted_signal_ranks_first(spark):
     model = forest.fit_forest(forest.labelled(df))
     imp = model.featureImportances.toArray()
     assert int(np.argmax(imp)) == 2
+
+
+def test_standardised_train_slots_have_mean_zero(spark, sf_small):
+    import numpy as np
+
+    rows = forest.scale_features(spark, sf_small).where(F.col("split") == "train").collect()
+    assert rows and np.abs(np.mean(np.array([r["scaled"] for r in rows]), axis=0)).max() < 1e-9
+
+
+def test_scaling_does_not_change_what_the_forest_separates(spark, sf_small):
+    rows = {r["method"]: r for r in forest.scaled_forest_comparison(spark, sf_small).collect()}
+    assert rows["raw"]["n_test"] == rows["standard"]["n_test"]
+    assert abs(rows["raw"]["r2"] - rows["standard"]["r2"]) < 0.05
+
+
+def test_walk_forward_folds_tile_the_tail(spark, sf_small):
+    folds = forest.walk_forward_evaluation(spark, sf_small).orderBy("fold").collect()
+    assert [f["fold"] for f in folds] == [1, 2, 3, 4, 5]
+    for a, b in zip(folds, folds[1:]):
+        assert a["test_end"] == b["train_end"] and a["n_train"] <= b["n_train"]

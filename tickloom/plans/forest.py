@@ -227,7 +227,10 @@ def standardize(features: DataFrame, cut) -> DataFrame:
     applied to every row as literals (0.0 where sd is 0).
     """
     c = F.lit(cut).cast("timestamp")
-    n = len(features.first()["features"]) if features.first() is not None else 0
+    n = len(slot_names(features))
+    if n == 0:
+        first = features.select("features").first()
+        n = 0 if first is None else len(first["features"])
     train = features.where(F.col("date") < c)
     stats = train.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(n)],
                       *[F.stddev_samp(F.col("features")[i]).alias(f"s{i}") for i in range(n)]).first()

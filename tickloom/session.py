@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     # and in the checkpoint, not on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each batch uploads only its changes; full snapshots are made in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -307,7 +307,8 @@ GROUP BY stock, date
 # Earliest, latest and 70%-of-span cut.
 SPLIT_POINT_SQL = """
 SELECT min(date) AS min_date, max(date) AS max_date,
-       make_timestamp(epoch_us(min(date)) + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT))
+       timezone('UTC', make_timestamp(epoch_us(min(date))
+           + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT)))
            AS split_date
 FROM minute_bars WHERE date IS NOT NULL
 """
@@ -315,7 +316,8 @@ FROM minute_bars WHERE date IS NOT NULL
 # Train/test label per bar.
 TIME_SPLIT_SQL = """
 WITH c AS (
-    SELECT make_timestamp(epoch_us(min(date)) + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT))
+    SELECT timezone('UTC', make_timestamp(epoch_us(min(date))
+           + CAST(round((epoch_us(max(date)) - epoch_us(min(date))) * 0.7) AS BIGINT)))
                AS cut
     FROM minute_bars WHERE date IS NOT NULL
 )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_trunc
 from tickloom.sources.ticks import first_deliveries
 
 # Largest tick_id offset: ids are shifted by 2**63 so negative ids keep their order.
@@ -45,7 +46,7 @@ def ohlcv_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
     trades = first_deliveries(ticks, ["ts", "price", "size"])
     key = trade_order_key()
     return (
-        trades.groupBy("symbol", F.date_trunc(grain, "ts").alias("date"))
+        trades.groupBy("symbol", utc_trunc(grain, "ts").alias("date"))
         .agg(
             F.min_by("price", key).alias("open"),
             F.max("price").alias("high"),

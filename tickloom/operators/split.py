@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_literal
+
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -21,7 +23,8 @@ def span_cut_micros(lo_us: int, hi_us: int, fraction: float) -> int:
 
 
 def micros_to_datetime(us: int) -> dt.datetime:
-    return (EPOCH + dt.timedelta(microseconds=us)).replace(tzinfo=None)
+    """An aware UTC datetime, so Spark reads it as the same instant in any zone."""
+    return EPOCH + dt.timedelta(microseconds=us)
 
 
 def date_range_micros(df: DataFrame, date: str = "date") -> tuple[int | None, int | None]:
@@ -45,9 +48,13 @@ def split_point(df: DataFrame, fraction: float = 0.7, date: str = "date") -> Dat
 
 
 def split_cut(df: DataFrame, fraction: float = 0.7, date: str = "date"):
-    """The cut as a Python datetime (naive, UTC), or None for empty input."""
-    row = split_point(df, fraction, date).first()
-    return None if row is None else row["split_date"]
+    """The cut as an aware UTC datetime, or None for input without dates.
+
+    Computed from integer microseconds, so neither the session nor the
+    Python process time zone can shift it.
+    """
+    lo, hi = date_range_micros(df, date)
+    return None if lo is None else micros_to_datetime(span_cut_micros(lo, hi, fraction))
 
 
 def label_split(df: DataFrame, cut, date: str = "date") -> DataFrame:
@@ -55,7 +62,7 @@ def label_split(df: DataFrame, cut, date: str = "date") -> DataFrame:
 
     Rows with a null date belong to neither set and are dropped.
     """
-    c = F.lit(cut).cast("timestamp")
+    c = utc_literal(cut)
     return df.where(F.col(date).isNotNull()).withColumn(
         "split", F.when(F.col(date) < c, F.lit("train")).otherwise(F.lit("test"))
     )

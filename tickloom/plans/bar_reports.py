@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_date, utc_literal, utc_minute_of_day, utc_trunc
 from tickloom.operators import histogram, profile
 from tickloom.operators.split import label_split, split_cut, split_point
 from tickloom.sources.tables import read_table
 
 PRICE_COLUMNS = ["open", "high", "low", "close", "volume"]
 INDEX_SERIES = ["IDX COMPOSITE", "IDX BANKS"]
-REPORT_START = dt.datetime(2020, 1, 1)
+REPORT_START = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def minute_bars(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def resample_bars(bars: DataFrame, grain: str = "hour", key: str = "stock") -> D
     buckets) group by supersets of (key, bucket), so a single exchange on
     (key, bucket) serves them all; a hot stock still spreads over buckets.
     """
-    bucket_col = F.date_trunc(grain, "date")
+    bucket_col = utc_trunc(grain, "date")
     rows = bars.where(F.col("date").isNotNull()).withColumn("_bucket", bucket_col)
     rows = rows.repartition(F.col(key), F.col("_bucket")).dropDuplicates()
     valid = {c: profile.valid_value(rows, c) for c in PRICE_COLUMNS}
@@ -89,7 +90,7 @@ def hourly_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bars_since(bars: DataFrame, start=REPORT_START) -> DataFrame:
-    return bars.where(F.col("date") >= F.lit(start).cast("timestamp"))
+    return bars.where(F.col("date") >= utc_literal(start))
 
 
 def report_bars(spark: SparkSession, base_dir: str, start=REPORT_START) -> DataFrame:
@@ -125,7 +126,7 @@ def trend_series(spark: SparkSession, base_dir: str, start=REPORT_START, grain:
     """Mean close per stock and minute (or per ``grain``) since the report start."""
     bars = bars_since(minute_bars(spark, base_dir), start)
     close = profile.valid_value(bars, "close")
-    date = F.date_trunc(grain, "date") if grain else F.col("date")
+    date = utc_trunc(grain, "date") if grain else F.col("date")
     return (bars.select("stock", date.alias("date"), close.alias("close"))
             .where(F.col("close").isNotNull())
             .groupBy("stock", "date").agg(F.avg("close").alias("close")))
@@ -178,10 +179,10 @@ def session_gaps(bars: DataFrame) -> DataFrame:
     One exchange on (stock, day) serves both aggregation levels; a day of
     one stock holds at most 1440 minutes.
     """
-    minute = F.date_trunc("minute", "date")
-    of_day = F.hour(minute) * 60 + F.minute(minute)
+    minute = utc_trunc("minute", "date")
+    of_day = utc_minute_of_day("date")
     rows = (bars.where(F.col("date").isNotNull())
-            .select("stock", F.to_date("date").alias("day"), minute.alias("minute"),
+            .select("stock", utc_date("date").alias("day"), minute.alias("minute"),
                     of_day.between(SESSION_OPEN_MINUTE, SESSION_CLOSE_MINUTE).alias("in_session"))
             .repartition("stock", "day"))
     minutes = rows.groupBy("stock", "day", "minute", "in_session").agg(F.count(F.lit(1)).alias("_rows"))

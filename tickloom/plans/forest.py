@@ -20,6 +20,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_literal
 from tickloom.operators.split import date_range_micros, micros_to_datetime, span_cut_micros
 from tickloom.plans.features import LABEL, feature_table, slot_names, store_feature_table
 from tickloom.plans.run_reports import fit_quality
@@ -65,7 +66,7 @@ def span_cut(rows: DataFrame, fraction: float, date: str = "date"):
 
 
 def count_split(rows: DataFrame, cut, train_date: str = "date", test_date: str = "date") -> tuple[int, int]:
-    c = F.lit(cut).cast("timestamp")
+    c = utc_literal(cut)
     row = rows.agg(
         F.count(F.when(F.col(train_date) < c, 1)).alias("tr"),
         F.count(F.when(F.col(test_date) >= c, 1)).alias("te"),
@@ -99,7 +100,7 @@ def run_pooled_forest(features: DataFrame, fraction: float = TRAIN_FRACTION, out
     out_dir = out_dir or work_dir(spark, "forest")
     rows = labelled(features)
     lo, hi, cut = span_cut(rows, fraction)
-    c = F.lit(cut).cast("timestamp")
+    c = utc_literal(cut)
     train, test = rows.where(F.col("date") < c), rows.where(F.col("date") >= c)
     n_train, n_test = count_split(rows, cut)
     model = fit_forest(train, **overrides)
@@ -186,7 +187,7 @@ def horizon_forest(spark: SparkSession, base_dir: str, h: int = 1) -> DataFrame:
     features = store_feature_table(feature_table(spark, base_dir), work_dir(spark, "features"))
     rows = horizon_rows(features, h)
     lo, hi, cut = span_cut(rows, TRAIN_FRACTION)
-    c = F.lit(cut).cast("timestamp")
+    c = utc_literal(cut)
     train = rows.where(F.col("label_date") < c)
     test = rows.where(F.col("date") >= c)
     n_train, n_test = count_split(rows, cut, train_date="label_date", test_date="date")
@@ -206,7 +207,7 @@ def walk_forward_evaluation(spark: SparkSession, base_dir: str,
     rows = []
     for i in range(len(fractions)):
         start, end = micros_to_datetime(cuts[i]), micros_to_datetime(cuts[i + 1])
-        s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+        s, e = utc_literal(start), utc_literal(end)
         last = i == len(fractions) - 1
         in_test = (F.col("date") >= s) & ((F.col("date") <= e) if last else (F.col("date") < e))
         train, test = features.where(F.col("date") < s), features.where(in_test)
@@ -226,7 +227,7 @@ def standardize(features: DataFrame, cut) -> DataFrame:
     One aggregate over the train rows yields 2 x 57 scalars; they are
     applied to every row as literals (0.0 where sd is 0).
     """
-    c = F.lit(cut).cast("timestamp")
+    c = utc_literal(cut)
     n = len(slot_names(features))
     if n == 0:
         first = features.select("features").first()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_trunc
 from tickloom.operators import histogram
 from tickloom.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def actual_vs_predicted(spark: SparkSession, base_dir: str, grain: str | None =
     """Mean actual and predicted close per run, stock and time (or ``grain``)."""
     fc = forecasts(spark, base_dir)
     if grain:
-        fc = fc.withColumn("date", F.date_trunc(grain, "date"))
+        fc = fc.withColumn("date", utc_trunc(grain, "date"))
     return fc.groupBy("run_id", "stock", "date").agg(
         F.avg("close").alias("close"), F.avg("prediction").alias("prediction"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.timeutil import utc_date
 from tickloom.sources.tables import read_table
 from tickloom.sources.ticks import normalized_symbol
 
@@ -31,7 +32,7 @@ def late_tick_audit(spark: SparkSession, base_dir: str, late_after_s: float = 12
     )
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000.0
     return (
-        per_trade.select("symbol", F.to_date("ts").alias("day"), "_deliveries", delay.alias("_delay"))
+        per_trade.select("symbol", utc_date("ts").alias("day"), "_deliveries", delay.alias("_delay"))
         .groupBy("symbol", "day")
         .agg(
             F.sum("_deliveries").cast("bigint").alias("n_rows"),
@@ -72,7 +73,7 @@ def tick_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: HyperLogLog estimate of distinct tickers and exact row count."""
     raw = ticks(spark, base_dir)
-    return raw.groupBy(F.to_date("ts").alias("day")).agg(
+    return raw.groupBy(utc_date("ts").alias("day")).agg(
         F.approx_count_distinct(normalized_symbol("symbol"), rsd).cast("bigint").alias("n_symbols"),
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
     )

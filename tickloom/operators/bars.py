@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.timeutil import utc_trunc
-from tickloom.sources.ticks import first_deliveries
+from tickloom.sources.ticks import first_deliveries, normalized_symbol
 
 # Largest tick_id offset: ids are shifted by 2**63 so negative ids keep their order.
 _ID_SHIFT = "9223372036854775808"
@@ -30,32 +30,54 @@ def trade_order_key(ts: str = "ts", tick_id: str = "tick_id") -> Column:
     return micros * F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))") + shifted
 
 
+# Bucket sizes fine enough that one ticker's bucket is a bounded partition.
+FINE_GRAINS = ("second", "minute")
+
+
+def _bar_aggregates(key: Column) -> list[Column]:
+    return [
+        F.min_by("price", key).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", key).alias("close"),
+        F.sum("size").cast("double").alias("volume"),
+        F.count(F.lit(1)).alias("n_trades"),
+    ]
+
+
 def ohlcv_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
-    """One bar per normalised ticker and time bucket from raw trade prints.
+    """One bar per normalised ticker and UTC time bucket from raw trade prints.
 
-    Re-deliveries are removed first (each ``tick_id`` counts once). open and
-    close are the prices of the earliest and latest trade by (ts, tick_id),
-    high/low the extreme prices, volume the sum of non-null sizes (null when
-    all are null) and n_trades the number of distinct trades. Every print
-    counts: odd lots, auctions, zero or outlying prices and late arrivals.
+    Each trade counts once, with its first delivery. open and close are the
+    prices of the earliest and latest trade by (ts, tick_id), high/low the
+    extreme prices, volume the sum of non-null sizes (null when all are
+    null) and n_trades the number of distinct trades. Every print counts:
+    odd lots, auctions, zero or outlying prices and late arrivals.
 
-    Plan: one shuffle by ``tick_id`` to remove re-deliveries, then a hash
-    aggregate by (symbol, bucket) whose partial aggregate shrinks the data to
-    bar size before the second, small shuffle.
+    Plan for minute (or second) bars: all deliveries of a trade carry the
+    same ticker and time, so they share a bar. The narrow tick rows are
+    shuffled once by (symbol, bucket); that partitioning serves both the
+    per-trade aggregate (removing re-deliveries) and the per-bar aggregate,
+    with no second exchange. A bucket of one ticker is bounded by that
+    ticker's trade rate, so a hot ticker spreads over all its minutes.
+    Coarser buckets would make hot partitions, so they remove re-deliveries
+    with a shuffle keyed by tick_id first, then aggregate with map-side
+    partial aggregation.
     """
-    trades = first_deliveries(ticks, ["ts", "price", "size"])
     key = trade_order_key()
-    return (
-        trades.groupBy("symbol", utc_trunc(grain, "ts").alias("date"))
-        .agg(
-            F.min_by("price", key).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", key).alias("close"),
-            F.sum("size").cast("double").alias("volume"),
-            F.count(F.lit(1)).alias("n_trades"),
-        )
+    if grain not in FINE_GRAINS:
+        trades = first_deliveries(ticks, ["ts", "price", "size"])
+        return trades.groupBy("symbol", utc_trunc(grain, "ts").alias("date")).agg(*_bar_aggregates(key))
+    rows = ticks.select(
+        normalized_symbol("symbol").alias("symbol"), utc_trunc(grain, "ts").alias("date"),
+        "tick_id", "received_at", "ts", "price", "size",
+    ).repartition("symbol", "date")
+    trades = rows.groupBy("symbol", "date", "tick_id").agg(
+        F.min_by("ts", "received_at").alias("ts"),
+        F.min_by("price", "received_at").alias("price"),
+        F.min_by("size", "received_at").alias("size"),
     )
+    return trades.groupBy("symbol", "date").agg(*_bar_aggregates(key))
 
 
 # Minute bars from the trade feed, in DuckDB over the raw table.

@@ -22,20 +22,22 @@ def utc_trunc(unit: str, col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if unit not in MICROS:
         return F.date_trunc(unit, c)
-    step = MICROS[unit]
-    return F.timestamp_micros((F.floor(F.unix_micros(c) / F.lit(step)) * F.lit(step)).cast("bigint"))
+    us = F.unix_micros(c)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS[unit])))
 
 
 def utc_date(col: str | Column) -> Column:
     """The UTC calendar date of a timestamp."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS["day"])).cast("int"))
+    us, day = F.unix_micros(c), F.lit(MICROS["day"])
+    return F.date_from_unix_date(((us - F.pmod(us, day)) / day).cast("int"))
 
 
 def utc_minute_of_day(col: str | Column) -> Column:
     """Minutes after UTC midnight (0..1439)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.floor(F.unix_micros(c) / F.lit(MICROS["minute"])), F.lit(1440)).cast("int")
+    of_day = F.pmod(F.unix_micros(c), F.lit(MICROS["day"]))
+    return ((of_day - F.pmod(of_day, F.lit(MICROS["minute"]))) / F.lit(MICROS["minute"])).cast("int")
 
 
 def utc_literal(moment: dt.datetime) -> Column:

@@ -1,15 +1,18 @@
 """Technical indicators that finite window frames express natively.
 
-Every function takes a bar DataFrame (key, date, open, high, low, close, ...)
-and returns it with indicator columns appended. Frames count bars, not
+Every indicator takes a bar DataFrame (key, date, open, high, low, close,
+...) and returns it with indicator columns appended. Frames count bars, not
 elapsed time, and run across sessions. A value that needs more bars than the
 ticker has so far is null; after warm-up a zero denominator yields 0.0.
 
-All expressions share one window spec, ``partitionBy(key).orderBy(date)``,
-so Spark evaluates them after a single exchange and sort. Stacked averages
-(TRIMA, slow stochastics) add Window operators but no further shuffle. The
-per-ticker partition is bounded by the calendar (at most one bar per minute),
-not by how many trades a hot ticker prints.
+All indicators are assembled by one builder, ``window_indicators``, from
+named intermediate columns. Requesting several indicators at once shares
+their frames (the 20-bar mean serves SMA20 and the Bollinger middle band;
+the 3-bar mean of %K is both fastd and slowk) and evaluates everything in at
+most three Window operators over one ``partitionBy(key).orderBy(date)``
+spec, so Spark needs a single exchange and sort. The per-ticker partition
+is bounded by the calendar (at most one bar per minute), not by how many
+trades a hot ticker prints.
 """
 
 from __future__ import annotations
@@ -21,6 +24,24 @@ from pyspark.sql import functions as F
 
 RN = "_bar_no"
 
+DEFAULTS = {
+    "typprice": (),
+    "trange": (),
+    "sma": (5, 10, 15, 20),
+    "bollinger": (20, 2.0),
+    "trima": (5, 10, 20),
+    "apo": (12, 26),
+    "ppo": (12, 26),
+    "cci": (5, 10, 15),
+    "momentum": (10, 15, 20),
+    "roc": (5, 10, 20),
+    "stoch_fast": (5, 3),
+    "stoch_slow": (5, 3, 3),
+    "williams_r": (14,),
+    "ultimate_oscillator": (7, 14, 28),
+    "beta": (5, "low", "high"),
+}
+
 
 def bar_window(key: str = "symbol", date: str = "date"):
     return Window.partitionBy(key).orderBy(date)
@@ -36,212 +57,217 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(F.try_divide(num, den))
 
 
-def with_bar_number(bars: DataFrame, key: str = "symbol", date: str = "date") -> DataFrame:
-    if RN in bars.columns:
-        return bars
-    return bars.withColumn(RN, F.row_number().over(bar_window(key, date)))
+class _Levels:
+    """Named window columns grouped by the level at which they can be computed.
 
+    Columns of one level depend only on earlier levels, so each level is a
+    single ``withColumns`` call, i.e. one Window operator (plus a cheap
+    projection for the plain expressions of that level).
+    """
 
-def _ready(n: int) -> Column:
-    """True once this is at least the n-th bar of its ticker."""
-    return F.col(RN) >= n
+    def __init__(self, key: str, date: str):
+        self.key, self.date = key, date
+        self.levels: list[dict[str, Column]] = [{}, {}, {}, {}]
+        self.exprs: list[dict[str, Column]] = [{}, {}, {}, {}]
 
+    def win(self, level: int, name: str, expr: Column) -> str:
+        self.levels[level].setdefault(name, expr)
+        return name
 
-def _sma(col: str, n: int, key: str, date: str) -> Column:
-    return F.when(_ready(n), F.avg(col).over(frame(n, key, date)))
+    def expr(self, level: int, name: str, expr: Column) -> str:
+        self.exprs[level].setdefault(name, expr)
+        return name
 
+    def frame(self, n: int):
+        return frame(n, self.key, self.date)
 
-def _prev(col: str, k: int, key: str, date: str) -> Column:
-    return F.lag(col, k).over(bar_window(key, date))
+    def lag(self, col: str, k: int) -> str:
+        return self.win(0, f"_lag_{col}_{k}", F.lag(col, k).over(bar_window(self.key, self.date)))
 
+    def agg(self, level: int, fn: str, col: str, n: int) -> str:
+        func = {"avg": F.avg, "max": F.max, "min": F.min, "sum": F.sum, "sd": F.stddev_pop,
+                "list": F.collect_list}[fn]
+        return self.win(level, f"_{fn}_{col}_{n}", func(col).over(self.frame(n)))
 
-def typical_price(bars: DataFrame, **kw) -> DataFrame:
-    """typprice = (high + low + close) / 3."""
-    return bars.withColumn("typprice", (F.col("high") + F.col("low") + F.col("close")) / 3.0)
+    def apply(self, bars: DataFrame) -> DataFrame:
+        out = bars
+        for level in range(4):
+            if self.exprs[level]:
+                out = out.withColumns(self.exprs[level])
+            if self.levels[level]:
+                out = out.withColumns(self.levels[level])
+        return out
 
 
-def true_range(bars: DataFrame, key: str = "symbol", date: str = "date") -> DataFrame:
-    """trange = max(high, close[1]) - min(low, close[1]); null on the first bar."""
-    bars = with_bar_number(bars, key, date)
-    c1 = _prev("close", 1, key, date)
-    tr = F.greatest(F.col("high"), c1) - F.least(F.col("low"), c1)
-    return bars.withColumn("trange", F.when(_ready(2), tr))
+def _ready(n: int) -> Column:
+    """True once this is at least the n-th bar of its ticker."""
+    return F.col(RN) >= n
 
 
-def sma(bars: DataFrame, periods=(5, 10, 15, 20), key: str = "symbol", date: str = "date") -> DataFrame:
-    """smaN: mean of the last N closes."""
-    bars = with_bar_number(bars, key, date)
-    return bars.withColumns({f"sma{n}": _sma("close", n, key, date) for n in periods})
+def _c(name: str) -> Column:
+    return F.col(name)
 
 
-def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0, key: str = "symbol", date: str = "date") -> DataFrame:
-    """Middle band = n-bar mean; outer bands add/subtract k population deviations.
+def window_indicators(bars: DataFrame, wanted: dict[str, tuple] | list[str],
+                      key: str = "symbol", date: str = "date") -> DataFrame:
+    """Append the requested indicators, sharing frames between them.
 
-    A window whose closes are all equal gets a deviation of exactly 0.
+    ``wanted`` maps indicator names (see ``DEFAULTS``) to their parameters,
+    or lists names to use the default parameters.
     """
-    bars = with_bar_number(bars, key, date)
-    w = frame(n, key, date)
-    flat = F.max("close").over(w) == F.min("close").over(w)
-    sd = F.when(flat, F.lit(0.0)).otherwise(F.stddev_pop("close").over(w))
-    mid = F.avg("close").over(w)
-    return bars.withColumns({
-        "upperband": F.when(_ready(n), mid + k * sd),
-        "middleband": F.when(_ready(n), mid),
-        "lowerband": F.when(_ready(n), mid - k * sd),
-    })
-
-
-def trima(bars: DataFrame, periods=(5, 10, 20), key: str = "symbol", date: str = "date") -> DataFrame:
+    if not isinstance(wanted, dict):
+        wanted = {name: DEFAULTS[name] for name in wanted}
+    lv = _Levels(key, date)
+    lv.win(0, RN, F.row_number().over(bar_window(key, date)))
+    out: dict[str, Column] = {}
+
+    def c1() -> Column:
+        return _c(lv.lag("close", 1))
+
+    def sma(n: int) -> Column:
+        return F.when(_ready(n), _c(lv.agg(0, "avg", "close", n)))
+
+    def fastk(n: int) -> str:
+        hh, ll = _c(lv.agg(0, "max", "high", n)), _c(lv.agg(0, "min", "low", n))
+        return lv.expr(1, f"_fastk_{n}", F.when(_ready(n), safe_ratio(100.0 * (_c("close") - ll), hh - ll)))
+
+    for name, params in wanted.items():
+        if name == "typprice":
+            out["typprice"] = (_c("high") + _c("low") + _c("close")) / 3.0
+        elif name == "trange":
+            out["trange"] = F.when(_ready(2), F.greatest(_c("high"), c1()) - F.least(_c("low"), c1()))
+        elif name == "sma":
+            for n in params:
+                out[f"sma{n}"] = sma(n)
+        elif name == "bollinger":
+            n, k = params
+            mid = _c(lv.agg(0, "avg", "close", n))
+            flat = _c(lv.agg(0, "max", "close", n)) == _c(lv.agg(0, "min", "close", n))
+            sd = F.when(flat, F.lit(0.0)).otherwise(_c(lv.agg(0, "sd", "close", n)))
+            out["upperband"] = F.when(_ready(n), mid + k * sd)
+            out["middleband"] = F.when(_ready(n), mid)
+            out["lowerband"] = F.when(_ready(n), mid - k * sd)
+        elif name == "trima":
+            # floor(N/2)+1-bar mean of the ceil(N/2)-bar mean.
+            for n in params:
+                inner = lv.expr(1, f"_trima_in_{n}", sma(math.ceil(n / 2)))
+                outer = lv.agg(1, "avg", inner, n // 2 + 1)
+                out[f"trima{n}"] = F.when(_ready(n), _c(outer))
+        elif name == "apo":
+            fast, slow = params
+            out["apo"] = F.when(_ready(slow), sma(fast) - sma(slow))
+        elif name == "ppo":
+            fast, slow = params
+            out["pro"] = F.when(_ready(slow), safe_ratio(100.0 * (sma(fast) - sma(slow)), sma(slow)))
+        elif name == "cci":
+            # d: mean absolute deviation of the frame's typical prices from
+            # the frame mean; a flat frame yields 0.0.
+            tp = lv.expr(0, "_tp", (_c("high") + _c("low") + _c("close")) / 3.0)
+            for n in params:
+                m = _c(lv.agg(0, "avg", tp, n))
+                vals = _c(lv.agg(0, "list", tp, n))
+                flat = _c(lv.agg(0, "max", tp, n)) == _c(lv.agg(0, "min", tp, n))
+                dev = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.abs(x - m)) / n
+                val = F.when(flat, F.lit(0.0)).otherwise(safe_ratio(_c(tp) - m, 0.015 * dev))
+                out[f"cci{n}"] = F.when(_ready(n), val)
+        elif name == "momentum":
+            for n in params:
+                out[f"mom{n}"] = F.when(_ready(n + 1), _c("close") - _c(lv.lag("close", n)))
+        elif name == "roc":
+            for n in params:
+                prev = _c(lv.lag("close", n))
+                out[f"roc{n}"] = F.when(_ready(n + 1), safe_ratio(100.0 * (_c("close") - prev), prev))
+        elif name == "stoch_fast":
+            n, d = params
+            k = fastk(n)
+            out["fastk"] = _c(k)
+            out["fastd"] = F.when(_ready(n + d - 1), _c(lv.agg(1, "avg", k, d)))
+        elif name == "stoch_slow":
+            n, k_len, d = params
+            k = fastk(n)
+            slowk = lv.expr(2, f"_slowk_{n}_{k_len}", F.when(_ready(n + k_len - 1), _c(lv.agg(1, "avg", k, k_len))))
+            out["slowk"] = _c(slowk)
+            out["slowd"] = F.when(_ready(n + k_len + d - 2), _c(lv.agg(2, "avg", slowk, d)))
+        elif name == "williams_r":
+            (n,) = params
+            hh, ll = _c(lv.agg(0, "max", "high", n)), _c(lv.agg(0, "min", "low", n))
+            out["willr"] = F.when(_ready(n), safe_ratio(-100.0 * (hh - _c("close")), hh - ll))
+        elif name == "ultimate_oscillator":
+            # a_n = sum(close - min(low, close[1])) / sum(true range) over n bars.
+            low_ref = F.least(_c("low"), c1())
+            bp = lv.expr(1, "_bp", F.when(_ready(2), _c("close") - low_ref))
+            tr = lv.expr(1, "_tr", F.when(_ready(2), F.greatest(_c("high"), c1()) - low_ref))
+            a = [safe_ratio(_c(lv.agg(1, "sum", bp, n)), _c(lv.agg(1, "sum", tr, n))) for n in params]
+            out["ultosc"] = F.when(_ready(max(params) + 1), 100.0 * (4.0 * a[0] + 2.0 * a[1] + a[2]) / 7.0)
+        elif name == "beta":
+            # Least-squares slope of y's one-bar returns on x's over n bars.
+            n, y, x = params
+
+            def ret(col: str) -> Column:
+                prev = _c(lv.lag(col, 1))
+                return F.when(_ready(2), F.when(prev == 0, F.lit(0.0)).otherwise(F.try_divide(_c(col), prev) - 1.0))
+
+            ry, rx = lv.expr(1, f"_ret_{y}", ret(y)), lv.expr(1, f"_ret_{x}", ret(x))
+            cov = lv.win(1, f"_cov_{x}_{y}_{n}", F.covar_pop(rx, ry).over(lv.frame(n)))
+            var = lv.win(1, f"_var_{x}_{n}", F.var_pop(rx).over(lv.frame(n)))
+            flat = _c(lv.agg(1, "max", rx, n)) == _c(lv.agg(1, "min", rx, n))
+            out["beta"] = F.when(_ready(n + 1), F.when(flat, F.lit(0.0)).otherwise(safe_ratio(_c(cov), _c(var))))
+        else:
+            raise ValueError(f"unknown window indicator {name!r}")
+
+    helpers = [c for level in lv.levels + lv.exprs for c in level]
+    return lv.apply(bars).withColumns(out).drop(*[h for h in helpers if h not in bars.columns])
+
+
+def _one(name: str):
+    def indicator(bars: DataFrame, *params, key: str = "symbol", date: str = "date") -> DataFrame:
+        return window_indicators(bars, {name: tuple(params) or DEFAULTS[name]}, key, date)
+
+    indicator.__name__ = name
+    indicator.__doc__ = f"Append the {name} columns (parameters default to {DEFAULTS[name]})."
+    return indicator
+
+
+typical_price = _one("typprice")
+true_range = _one("trange")
+bollinger = _one("bollinger")
+apo = _one("apo")
+ppo = _one("ppo")
+stoch_fast = _one("stoch_fast")
+stoch_slow = _one("stoch_slow")
+williams_r = _one("williams_r")
+beta = _one("beta")
+
+
+def sma(bars: DataFrame, periods=DEFAULTS["sma"], key: str = "symbol", date: str = "date") -> DataFrame:
+    """smaN: mean of the last N closes."""
+    return window_indicators(bars, {"sma": tuple(periods)}, key, date)
+
+
+def trima(bars: DataFrame, periods=DEFAULTS["trima"], key: str = "symbol", date: str = "date") -> DataFrame:
     """Triangular mean: the floor(N/2)+1-bar mean of the ceil(N/2)-bar mean."""
-    bars = with_bar_number(bars, key, date)
-    inner_cols = {}
-    for n in periods:
-        inner = math.ceil(n / 2)
-        inner_cols[f"_trima_in{n}"] = _sma("close", inner, key, date)
-    bars = bars.withColumns(inner_cols)
-    out = {}
-    for n in periods:
-        outer = n // 2 + 1
-        out[f"trima{n}"] = F.when(_ready(n), F.avg(f"_trima_in{n}").over(frame(outer, key, date)))
-    return bars.withColumns(out).drop(*inner_cols)
-
-
-def apo(bars: DataFrame, fast: int = 12, slow: int = 26, key: str = "symbol", date: str = "date") -> DataFrame:
-    """Absolute price oscillator: fast-bar mean minus slow-bar mean of close."""
-    bars = with_bar_number(bars, key, date)
-    return bars.withColumn("apo", F.when(_ready(slow), _sma("close", fast, key, date) - _sma("close", slow, key, date)))
-
-
-def ppo(bars: DataFrame, fast: int = 12, slow: int = 26, key: str = "symbol", date: str = "date") -> DataFrame:
-    """Percentage price oscillator (column ``pro``): 100 * APO / slow mean."""
-    bars = with_bar_number(bars, key, date)
-    f, s = _sma("close", fast, key, date), _sma("close", slow, key, date)
-    return bars.withColumn("pro", F.when(_ready(slow), safe_ratio(100.0 * (f - s), s)))
-
-
-def cci(bars: DataFrame, periods=(5, 10, 15), key: str = "symbol", date: str = "date") -> DataFrame:
-    """Commodity channel index of the typical price.
-
-    d is the mean absolute deviation of the frame's typical prices from the
-    frame's mean, computed from the frame's values with ``aggregate``; a flat
-    frame (all typical prices equal) yields 0.0.
-    """
-    bars = with_bar_number(bars, key, date)
-    tp = (F.col("high") + F.col("low") + F.col("close")) / 3.0
-    bars = bars.withColumn("_tp", tp)
-    out = {}
-    for n in periods:
-        w = frame(n, key, date)
-        m = F.avg("_tp").over(w)
-        vals = F.collect_list("_tp").over(w)
-        flat = F.max("_tp").over(w) == F.min("_tp").over(w)
-        out[f"_cci_m{n}"] = m
-        out[f"_cci_v{n}"] = vals
-        out[f"_cci_f{n}"] = flat
-    bars = bars.withColumns(out)
-    res = {}
-    for n in periods:
-        m = F.col(f"_cci_m{n}")
-        dev = F.aggregate(F.col(f"_cci_v{n}"), F.lit(0.0), lambda acc, x: acc + F.abs(x - m)) / n
-        val = F.when(F.col(f"_cci_f{n}"), F.lit(0.0)).otherwise(safe_ratio(F.col("_tp") - m, 0.015 * dev))
-        res[f"cci{n}"] = F.when(_ready(n), val)
-    return bars.withColumns(res).drop("_tp", *out)
-
-
-def momentum(bars: DataFrame, periods=(10, 15, 20), key: str = "symbol", date: str = "date") -> DataFrame:
+    return window_indicators(bars, {"trima": tuple(periods)}, key, date)
+
+
+def cci(bars: DataFrame, periods=DEFAULTS["cci"], key: str = "symbol", date: str = "date") -> DataFrame:
+    """Commodity channel index of the typical price over each period."""
+    return window_indicators(bars, {"cci": tuple(periods)}, key, date)
+
+
+def momentum(bars: DataFrame, periods=DEFAULTS["momentum"], key: str = "symbol", date: str = "date") -> DataFrame:
     """momN = close - close[N]."""
-    bars = with_bar_number(bars, key, date)
-    return bars.withColumns({
-        f"mom{n}": F.when(_ready(n + 1), F.col("close") - _prev("close", n, key, date)) for n in periods
-    })
+    return window_indicators(bars, {"momentum": tuple(periods)}, key, date)
 
 
-def roc(bars: DataFrame, periods=(5, 10, 20), key: str = "symbol", date: str = "date") -> DataFrame:
+def roc(bars: DataFrame, periods=DEFAULTS["roc"], key: str = "symbol", date: str = "date") -> DataFrame:
     """rocN = 100 * (close - close[N]) / close[N]."""
-    bars = with_bar_number(bars, key, date)
-    out = {}
-    for n in periods:
-        prev = _prev("close", n, key, date)
-        out[f"roc{n}"] = F.when(_ready(n + 1), safe_ratio(100.0 * (F.col("close") - prev), prev))
-    return bars.withColumns(out)
-
-
-def _fastk(n: int, key: str, date: str) -> Column:
-    w = frame(n, key, date)
-    hh, ll = F.max("high").over(w), F.min("low").over(w)
-    return F.when(_ready(n), safe_ratio(100.0 * (F.col("close") - ll), hh - ll))
-
-
-def stoch_fast(bars: DataFrame, n: int = 5, d: int = 3, key: str = "symbol", date: str = "date") -> DataFrame:
-    """fastk: where close sits in the n-bar high-low range; fastd: its d-bar mean."""
-    bars = with_bar_number(bars, key, date).withColumn("fastk", _fastk(n, key, date))
-    return bars.withColumn("fastd", F.when(_ready(n + d - 1), F.avg("fastk").over(frame(d, key, date))))
-
-
-def stoch_slow(bars: DataFrame, n: int = 5, k: int = 3, d: int = 3, key: str = "symbol", date: str = "date") -> DataFrame:
-    """slowk: k-bar mean of fastk; slowd: d-bar mean of slowk."""
-    bars = with_bar_number(bars, key, date).withColumn("_fastk", _fastk(n, key, date))
-    bars = bars.withColumn("slowk", F.when(_ready(n + k - 1), F.avg("_fastk").over(frame(k, key, date))))
-    bars = bars.withColumn("slowd", F.when(_ready(n + k + d - 2), F.avg("slowk").over(frame(d, key, date))))
-    return bars.drop("_fastk")
-
-
-def williams_r(bars: DataFrame, n: int = 14, key: str = "symbol", date: str = "date") -> DataFrame:
-    """willr = -100 * (HH - close) / (HH - LL) over the last n bars."""
-    bars = with_bar_number(bars, key, date)
-    w = frame(n, key, date)
-    hh, ll = F.max("high").over(w), F.min("low").over(w)
-    return bars.withColumn("willr", F.when(_ready(n), safe_ratio(-100.0 * (hh - F.col("close")), hh - ll)))
-
-
-def ultimate_oscillator(bars: DataFrame, periods=(7, 14, 28), key: str = "symbol", date: str = "date") -> DataFrame:
-    """ultosc = 100 * (4*a7 + 2*a14 + a28) / 7, a_n = sum(bp) / sum(tr) over n bars."""
-    bars = with_bar_number(bars, key, date)
-    c1 = _prev("close", 1, key, date)
-    low_ref = F.least(F.col("low"), c1)
-    bars = bars.withColumns({
-        "_bp": F.when(_ready(2), F.col("close") - low_ref),
-        "_tr": F.when(_ready(2), F.greatest(F.col("high"), c1) - low_ref),
-    })
-    a = {}
-    for n in periods:
-        w = frame(n, key, date)
-        a[n] = safe_ratio(F.sum("_bp").over(w), F.sum("_tr").over(w))
-    p1, p2, p3 = periods
-    val = 100.0 * (4.0 * a[p1] + 2.0 * a[p2] + a[p3]) / 7.0
-    return bars.withColumn("ultosc", F.when(_ready(max(periods) + 1), val)).drop("_bp", "_tr")
-
-
-def beta(bars: DataFrame, n: int = 5, y: str = "low", x: str = "high", key: str = "symbol", date: str = "date") -> DataFrame:
-    """Rolling least-squares slope of y's one-bar returns on x's one-bar returns."""
-    bars = with_bar_number(bars, key, date)
-
-    def ret(col: str) -> Column:
-        prev = _prev(col, 1, key, date)
-        return F.when(_ready(2), F.when(prev == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(col), prev) - 1.0))
-
-    bars = bars.withColumns({"_ry": ret(y), "_rx": ret(x)})
-    w = frame(n, key, date)
-    flat = F.max("_rx").over(w) == F.min("_rx").over(w)
-    slope = safe_ratio(F.covar_pop("_rx", "_ry").over(w), F.var_pop("_rx").over(w))
-    val = F.when(flat, F.lit(0.0)).otherwise(slope)
-    return bars.withColumn("beta", F.when(_ready(n + 1), val)).drop("_ry", "_rx")
-
-
-WINDOW_INDICATORS = {
-    "typprice": typical_price,
-    "trange": true_range,
-    "sma": sma,
-    "bollinger": bollinger,
-    "trima": trima,
-    "apo": apo,
-    "ppo": ppo,
-    "cci": cci,
-    "momentum": momentum,
-    "roc": roc,
-    "stoch_fast": stoch_fast,
-    "stoch_slow": stoch_slow,
-    "williams_r": williams_r,
-    "ultimate_oscillator": ultimate_oscillator,
-    "beta": beta,
-}
+    return window_indicators(bars, {"roc": tuple(periods)}, key, date)
+
+
+def ultimate_oscillator(bars: DataFrame, periods=DEFAULTS["ultimate_oscillator"], key: str = "symbol",
+                        date: str = "date") -> DataFrame:
+    """ultosc = 100 * (4*a7 + 2*a14 + a28) / 7."""
+    return window_indicators(bars, {"ultimate_oscillator": tuple(periods)}, key, date)
+
+
+WINDOW_INDICATORS = list(DEFAULTS)

@@ -46,28 +46,33 @@ def late_tick_audit(spark: SparkSession, base_dir: str, late_after_s: float = 12
 def tick_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per normalised ticker: deliveries, trades, raw spellings, bad fields.
 
-    One pass over the feed: per trade, its delivery count, whether any
-    delivery lacks a size or side or has a non-positive price, and the set
-    of raw ticker spellings it arrived under (a handful per trade); per
-    ticker, the sums and the union of those spelling sets. The per-ticker
-    set of distinct spelling sets stays as small as the ticker's spellings.
+    Per trade (a hash aggregate keyed by tick_id, even for a hot ticker):
+    its delivery count and whether any delivery lacks a size or side or has
+    a non-positive price; then sums per ticker. Raw spellings come from a
+    second, narrow aggregate over the symbol column alone: partial
+    aggregation reduces it to a handful of (ticker, spelling) pairs per
+    partition before its shuffle, and the per-ticker results join on the
+    ticker.
     """
     raw = ticks(spark, base_dir)
-    per_trade = raw.groupBy("tick_id", normalized_symbol("symbol").alias("symbol")).agg(
+    sym = normalized_symbol("symbol").alias("symbol")
+    per_trade = raw.groupBy("tick_id", sym).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(F.col("size").isNull().cast("int")).alias("_null_size"),
         F.max(F.col("side").isNull().cast("int")).alias("_null_side"),
         F.max((F.col("price") <= 0).cast("int")).alias("_bad_price"),
-        F.array_sort(F.collect_set("symbol")).alias("_spellings"),
     )
-    return per_trade.groupBy("symbol").agg(
+    counts = per_trade.groupBy("symbol").agg(
         F.sum("_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_ticks"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("_spellings")))).cast("bigint").alias("n_variants"),
         F.sum("_null_size").cast("bigint").alias("n_null_size"),
         F.sum("_null_side").cast("bigint").alias("n_null_side"),
         F.sum("_bad_price").cast("bigint").alias("n_bad_price"),
     )
+    spellings = (raw.groupBy(sym, F.col("symbol").alias("_raw")).agg(F.count(F.lit(1)).alias("_n"))
+                 .groupBy("symbol").agg(F.count(F.lit(1)).cast("bigint").alias("n_variants")))
+    return counts.join(spellings, "symbol").select(
+        "symbol", "n_rows", "n_ticks", "n_variants", "n_null_size", "n_null_side", "n_bad_price")
 
 
 def approx_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each SQL-expressible job against its DuckDB reference SQL, on the small
+"""Each SQL-expressible job against DuckDB SQL that states the same result, on the small
 scale and on the odd copy of the tables (nulls, repeats, repeated keys)."""
 
 import pytest
@@ -62,7 +62,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf_small, name):
+def test_matches_duckdb_sql(spark, sf_small, name):
     job, sql = CASES[name]
     assert_frames_match(job(spark, sf_small), duckdb_on(sf_small).execute(sql).df())
 
@@ -73,6 +73,6 @@ ODD_CASES = ["bar_gaps", "ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx",
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_odd_tables_match_reference_sql(spark, odd_dir, name):
+def test_odd_tables_match_duckdb_sql(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_frames_match(job(spark, odd_dir), duckdb_on(odd_dir).execute(sql).df())

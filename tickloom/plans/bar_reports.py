@@ -200,7 +200,7 @@ def bar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return session_gaps(minute_bars(spark, base_dir))
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over a view named minute_bars.
+# DuckDB SQL stating the same results, over a view named minute_bars.
 
 # The 60 columns of the vendor bar layout, in table order.
 BAR_LAYOUT = [

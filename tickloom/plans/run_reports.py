@@ -119,7 +119,7 @@ def error_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over views run_importances and forecasts.
+# DuckDB SQL stating the same results, over views run_importances and forecasts.
 
 # Non-zero importances rounded half-even to five places.
 FEATURE_IMPORTANCES_SQL = """

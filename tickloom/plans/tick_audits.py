@@ -85,7 +85,7 @@ def approx_active_symbols(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over a view named trade_ticks.
+# DuckDB SQL stating the same results, over a view named trade_ticks.
 
 # Lateness and re-delivery per ticker and UTC day.
 LATE_TICK_AUDIT_SQL = """

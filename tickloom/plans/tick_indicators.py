@@ -136,7 +136,7 @@ def hilbert_trendline(spark, base_dir):
     return _recurrent(spark, base_dir, "ht_trendline")
 
 
-# DuckDB reference SQL. Every query starts from the same minute bars (first
+# DuckDB SQL stating the same results. Every query starts from the same minute bars (first
 # delivery of each trade, normalised ticker, UTC minute) numbered per ticker.
 _BARS = """
 WITH firsts AS (

@@ -71,3 +71,15 @@ def test_walk_forward_folds_tile_the_tail(spark, sf_small):
     assert [f["fold"] for f in folds] == [1, 2, 3, 4, 5]
     for a, b in zip(folds, folds[1:]):
         assert a["test_end"] == b["train_end"] and a["n_train"] <= b["n_train"]
+
+
+def test_seeded_fit_does_not_depend_on_shuffle_settings(spark, sf_small, scratch):
+    features = feat.store_feature_table(feat.feature_table(spark, sf_small), os.path.join(scratch, "f"))
+    first = forest.run_pooled_forest(features, out_dir=os.path.join(scratch, "a"))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = forest.run_pooled_forest(features, out_dir=os.path.join(scratch, "b"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert (first["r2"], first["rmse"], first["mae"]) == (second["r2"], second["rmse"], second["mae"])
+    assert first["importances"] == second["importances"]

@@ -37,19 +37,25 @@ def forest(**overrides) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="_vec", labelCol="label", predictionCol="prediction", **params)
 
 
-def fixed_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Pin partitioning and row order so a seeded fit is repeatable.
 
     Bootstrap samples are drawn per partition, so the same rows in another
-    layout give another forest. Hashing on (stock, date) and sorting within
-    partitions makes the layout a function of the data alone.
+    layout give another forest. The partition count follows the row count
+    (one per ``ROWS_PER_FIT_PARTITION`` rows), not the session's shuffle
+    setting, and rows are hashed on (stock, date) and sorted within
+    partitions, so the layout is a function of the data alone.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count() if rows is None else rows
+    n = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
     return df.repartition(n, "stock", "date").sortWithinPartitions("stock", "date", "label")
 
 
-def fit_forest(train: DataFrame, **overrides):
-    data = fixed_layout(train.withColumn("_vec", array_to_vector("features")))
+def fit_forest(train: DataFrame, rows: int | None = None, **overrides):
+    data = fixed_layout(train.withColumn("_vec", array_to_vector("features")), rows)
     return forest(**overrides).fit(data)
 
 
@@ -103,7 +109,7 @@ def run_pooled_forest(features: DataFrame, fraction: float = TRAIN_FRACTION, out
     c = utc_literal(cut)
     train, test = rows.where(F.col("date") < c), rows.where(F.col("date") >= c)
     n_train, n_test = count_split(rows, cut)
-    model = fit_forest(train, **overrides)
+    model = fit_forest(train, n_train, **overrides)
     result = evaluate(model, test, f"{out_dir}/predictions")
     names = slot_names(features) or [f"f{i}" for i in range(len(model.featureImportances))]
     imp = importances(model, names)
@@ -191,7 +197,7 @@ def horizon_forest(spark: SparkSession, base_dir: str, h: int = 1) -> DataFrame:
     train = rows.where(F.col("label_date") < c)
     test = rows.where(F.col("date") >= c)
     n_train, n_test = count_split(rows, cut, train_date="label_date", test_date="date")
-    model = fit_forest(train)
+    model = fit_forest(train, n_train)
     r = evaluate(model, test, work_dir(spark, "horizon") + "/predictions")
     return spark.createDataFrame([(h, n_train, n_test, r["r2"], r["rmse"], r["mae"])],
                                  "horizon int, n_train bigint, n_test bigint, r2 double, rmse double, mae double")
@@ -213,7 +219,7 @@ def walk_forward_evaluation(spark: SparkSession, base_dir: str,
         train, test = features.where(F.col("date") < s), features.where(in_test)
         counts = features.agg(F.count(F.when(F.col("date") < s, 1)).alias("tr"),
                               F.count(F.when(in_test, 1)).alias("te")).first()
-        model = fit_forest(train)
+        model = fit_forest(train, int(counts["tr"]))
         r = evaluate(model, test, f"{out_dir}/fold{i + 1}")
         rows.append((i + 1, start, end, int(counts["tr"]), int(counts["te"]), r["r2"], r["rmse"], r["mae"]))
     return spark.createDataFrame(

@@ -37,7 +37,9 @@ def forest(**overrides) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="_vec", labelCol="label", predictionCol="prediction", **params)
 
 
-ROWS_PER_FIT_PARTITION = 250_000
+# Training layout: one partition per this many rows, at most MAX_FIT_PARTITIONS.
+ROWS_PER_FIT_PARTITION = 25_000
+MAX_FIT_PARTITIONS = 10_000
 
 
 def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
@@ -45,12 +47,13 @@ def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
 
     Bootstrap samples are drawn per partition, so the same rows in another
     layout give another forest. The partition count follows the row count
-    (one per ``ROWS_PER_FIT_PARTITION`` rows), not the session's shuffle
-    setting, and rows are hashed on (stock, date) and sorted within
-    partitions, so the layout is a function of the data alone.
+    (one per ``ROWS_PER_FIT_PARTITION`` rows, capped at
+    ``MAX_FIT_PARTITIONS``), not the session's shuffle setting, and rows are
+    hashed on (stock, date) and sorted within partitions, so the layout is a
+    function of the data alone.
     """
     rows = df.count() if rows is None else rows
-    n = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
+    n = min(MAX_FIT_PARTITIONS, max(1, -(-rows // ROWS_PER_FIT_PARTITION)))
     return df.repartition(n, "stock", "date").sortWithinPartitions("stock", "date", "label")
 
 

@@ -157,3 +157,18 @@ def test_window_indicators_are_per_ticker(spark):
         assert _col(both, name) == _col(alone, name)
     flat = win.bollinger(_bars(spark, {"F": [5.0] * 25}))
     assert _col(flat, "upperband", "F")[-1] == 5.0
+
+
+def test_sar_trails_a_rise_and_flips_on_a_fall():
+    up = np.arange(100.0, 140.0)
+    s = rec.parabolic_sar(up + 0.5, up - 0.5)
+    assert (s[2:] < (up - 0.5)[2:]).all()
+    fall = np.concatenate([up, np.full(5, 90.0)])
+    s2 = rec.parabolic_sar(fall + 0.5, fall - 0.5)
+    assert s2[-1] > 90.5
+
+
+def test_hilbert_trendline_of_a_constant_is_the_constant():
+    dc, trend = rec.hilbert_cycle(np.full(200, 42.0))
+    assert np.allclose(trend[63:], 42.0)
+    assert np.isnan(trend[:63]).all() and np.isnan(dc[:32]).all()

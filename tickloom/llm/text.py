@@ -111,10 +111,11 @@ class RangeHasher:
         return mix(self.raw(starts, ends) + length * np.uint64(0xA0761D6478BD642F))
 
 
-def word_spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of words (runs without white space), and for each text
-    the index of its first word (with the total count last)."""
-    inside = ~space_table()[chunk.data]
+def word_spans(chunk: Chunk, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of words (runs without white space, or without the
+    bytes that ``breaks`` marks), and for each text the index of its first
+    word (with the total count last)."""
+    inside = ~(space_table() if breaks is None else breaks)[chunk.data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]

@@ -71,9 +71,11 @@ class ToxicityModel:
 
     def window_logits(self, rows: np.ndarray, words: np.ndarray, mask: np.ndarray) -> np.ndarray:
         table = self.p["rows"]
-        inputs = table[rows[:, 0]] + table[rows[:, 1]] + table[rows[:, 2]]
-        found = [logits(self.p, inputs[words[:, at:at + SCORED]], mask[:, at:at + SCORED])
-                 for at in range(0, words.shape[1], SCORED)]
+        found = []
+        for at in range(0, words.shape[1], SCORED):
+            used = rows[words[:, at:at + SCORED]]
+            inputs = table[used[:, :, 0]] + table[used[:, :, 1]] + table[used[:, :, 2]]
+            found.append(logits(self.p, inputs, mask[:, at:at + SCORED]))
         return np.concatenate(found) if found else np.zeros(0, np.float32)
 
     def evidence(self, chunk: Chunk) -> np.ndarray:
@@ -104,20 +106,24 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train on the driver, from a bounded sample of labelled texts."""
-    chunks = list(text_chunks(pa.array(texts, pa.string()), 1 << 40))
+    chunks = list(text_chunks(pa.array(texts, pa.string())))
     if not chunks or len(set(labels.tolist())) < 2:  # nothing to tell apart
         share = float(labels.mean()) if len(labels) else 0.0
         bias = np.log((share + 1e-3) / (1 - share + 1e-3))
         return ToxicityModel(new_parameters(1, seed) | {"rows": np.zeros((ROWS, 12), np.float32)}, np.array([bias, 0, 0, 0]))
-    rows, first = word_rows(chunks[0])
-    words, mask, text = windows(first)
-    known, compact = np.unique(rows, return_inverse=True)
+    parts, n_texts = [], np.zeros(ROWS, np.int32)
+    for chunk in chunks:
+        rows, first = word_rows(chunk)
+        owner = np.repeat(np.arange(chunk.n), np.diff(first))[:, None]
+        n_texts += np.bincount(np.unique(rows * chunk.n + owner) // chunk.n, minlength=ROWS).astype(np.int32)
+        parts.append((rows.astype(np.int32), np.diff(first)))
     # Inputs of fewer than MIN_TEXTS texts stay zero: the network would learn those texts by heart.
-    owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(first)), rows.shape[1])
-    pairs = np.unique(compact.reshape(-1) * len(texts) + owner) // len(texts)
-    common = np.bincount(pairs, minlength=len(known)) >= MIN_TEXTS
-    compact = np.where(common, np.cumsum(common), 0)[compact].reshape(rows.shape)
-    known = np.concatenate([[0], known[common]])
+    common = n_texts >= MIN_TEXTS
+    known = np.concatenate([[0], np.flatnonzero(common)])
+    compact = np.where(common, np.cumsum(common), 0).astype(np.int32)[np.concatenate([rows for rows, _ in parts])]
+    words, mask, text = windows(np.concatenate([[0], np.cumsum(np.concatenate([n for _, n in parts]))]))
+    words = words.astype(np.int32)
+    del parts
     p = new_parameters(len(known), seed)
     p["rows"][0] = 0
     model, adam, random = ToxicityModel(p, np.zeros(4)), Adam(p), np.random.default_rng(seed)
@@ -144,11 +150,11 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     table = np.zeros((ROWS, p["rows"].shape[1]), np.float32)
     table[known[1:]] = p["rows"][1:]
     model = ToxicityModel(p | {"rows": table}, np.zeros(4))
-    model.weights = fit_logistic(model.evidence(chunks[0]), labels.astype(float))
+    model.weights = fit_logistic(np.concatenate([model.evidence(c) for c in chunks]), labels.astype(float))
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max_clean: int = 3_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max_clean: int = 2_000) -> ToxicityModel:
     """Train on labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). ``max_toxic`` and

@@ -125,3 +125,21 @@ def test_lowercase_rejects_collisions(spark):
     assert vendor_csv.lowercase_columns(df).columns == ["open", "open2"]
     with pytest.raises(ValueError):
         vendor_csv.lowercase_columns(spark.createDataFrame([(1, 2)], "`Open` int, `oPEN` int"))
+
+
+def test_csv_keeps_text_and_missing_values_apart(spark, scratch):
+    from tickloom.plans.ingest import read_bars_csv, write_bars_csv
+
+    # Made-up tickers with spaces, quotes and empty text.
+    rows = [(" AB ", 1.5), ("", None), (None, 0.1), ('a"b,c', float("nan")), ("x\\", -0.0)]
+    bars = spark.createDataFrame(rows, "stock string, close double")
+    write_bars_csv(bars, f"{scratch}/bars")
+    back = read_bars_csv(spark, f"{scratch}/bars", bars.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, bars.collect()))
+
+
+def test_tickers_lose_all_surrounding_white_space(spark):
+    from tickloom.sources.ticks import normalized_symbol
+
+    row = spark.createDataFrame([("\t ab c\n",)], "symbol string").select(normalized_symbol("symbol")).first()
+    assert row[0] == "AB C"

@@ -40,8 +40,10 @@ def utc_minute_of_day(col: str | Column) -> Column:
     return ((of_day - F.pmod(of_day, F.lit(MICROS["minute"]))) / F.lit(MICROS["minute"])).cast("int")
 
 
-def utc_literal(moment: dt.datetime) -> Column:
-    """A timestamp literal; a naive datetime is read as UTC."""
+def utc_literal(moment: dt.datetime | None) -> Column:
+    """A timestamp literal; a naive datetime is read as UTC, None is null."""
+    if moment is None:
+        return F.lit(None).cast("timestamp")
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=UTC)
     epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)

@@ -37,9 +37,8 @@ def forest(**overrides) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="_vec", labelCol="label", predictionCol="prediction", **params)
 
 
-# Training layout: one partition per this many rows, at most MAX_FIT_PARTITIONS.
-ROWS_PER_FIT_PARTITION = 25_000
-MAX_FIT_PARTITIONS = 10_000
+# Training layout: one partition per this many rows (about 100 MB of features).
+ROWS_PER_FIT_PARTITION = 200_000
 
 
 def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
@@ -47,13 +46,12 @@ def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
 
     Bootstrap samples are drawn per partition, so the same rows in another
     layout give another forest. The partition count follows the row count
-    (one per ``ROWS_PER_FIT_PARTITION`` rows, capped at
-    ``MAX_FIT_PARTITIONS``), not the session's shuffle setting, and rows are
+    (one per ``ROWS_PER_FIT_PARTITION`` rows), not the session's shuffle setting, and rows are
     hashed on (stock, date) and sorted within partitions, so the layout is a
     function of the data alone.
     """
     rows = df.count() if rows is None else rows
-    n = min(MAX_FIT_PARTITIONS, max(1, -(-rows // ROWS_PER_FIT_PARTITION)))
+    n = max(1, -(-rows // ROWS_PER_FIT_PARTITION))
     return df.repartition(n, "stock", "date").sortWithinPartitions("stock", "date", "label")
 
 
@@ -302,10 +300,8 @@ def symbol_encoded_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     bars = read_table(spark, base_dir, "minute_bars")
     codes = symbol_codes(bars)
-    n_codes = codes.count()
     features = feature_table(spark, base_dir)
-    joined = features.join(F.broadcast(codes.select("stock", "onehot")), "stock") if n_codes <= 100_000 \
-        else features.join(codes.select("stock", "onehot"), "stock")
+    joined = features.join(codes.select("stock", "onehot"), "stock")
     encoded = joined.select("stock", "date", LABEL, F.concat("features", "onehot").alias("features"))
     out_dir = work_dir(spark, "encoded")
     r = run_pooled_forest(store_feature_table(encoded, f"{out_dir}/features"), out_dir=out_dir)

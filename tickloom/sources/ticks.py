@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 
 def normalized_symbol(col: str | Column = "symbol") -> Column:
-    """Ticker text trimmed of surrounding spaces and upper-cased."""
+    """Ticker text trimmed of surrounding white space and upper-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.btrim(c, F.lit(" \t\n\x0b\f\r")))
 
 
 def first_deliveries(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -20,17 +20,21 @@ def test_report_start_is_pushed_into_the_scan(spark, sf_small):
     assert "ReadSchema: struct<stock:string,date:timestamp,close:double>" in plan
 
 
-def test_minute_bars_need_one_exchange_and_five_columns(spark, sf_small):
+def test_minute_bars_shuffle_narrow_trades_then_partial_bars(spark, sf_small):
     plan = _plan(tick_indicators.minute_bars_from_ticks(spark, sf_small))
-    assert _exchanges(plan) == 1
+    assert _exchanges(plan) == 2
+    final, partial = plan.index("Exchange hashpartitioning(symbol"), plan.index("partial_min_by(price")
+    assert final < partial, "trades become partial bars before the second shuffle"
     assert "SortAggregate" not in plan
     assert "ReadSchema: struct<tick_id:bigint,symbol:string,ts:timestamp,received_at:timestamp," \
            "price:double,size:bigint>" in plan
 
 
-def test_indicator_table_shuffles_bars_once(spark, sf_small):
+def test_indicator_table_sends_only_bar_columns_through_python(spark, sf_small):
     full = indicator_table.indicator_bars(tick_indicators.tick_bars(spark, sf_small))
     plan = _plan(full)
-    assert _exchanges(plan) == 2
+    assert _exchanges(plan) == 4  # trades, partial bars, bars for the recurrences, bars for the windows
+    python_input = re.search(r"FlatMapGroupsInPandas \[(.*?)\], per_ticker\((.*?)\)", plan)
+    assert len(python_input.group(2).split(", ")) == 7
     assert len(re.findall(r"\bWindow \[", plan)) <= 3
     assert full.columns == bar_reports.BAR_LAYOUT

@@ -30,8 +30,10 @@ def trade_order_key(ts: str = "ts", tick_id: str = "tick_id") -> Column:
     return micros * F.expr("CAST(100000000000000000000 AS DECIMAL(38,0))") + shifted
 
 
-# Bucket sizes fine enough that one ticker's bucket is a bounded partition.
+# Bucket sizes whose trades are worth keeping together in a shuffle.
 FINE_GRAINS = ("second", "minute")
+# Tasks over which the trades of one fine bucket of one ticker may spread.
+BAR_SHARES = 16
 
 
 def _bar_aggregates(key: Column) -> list[Column]:
@@ -56,13 +58,12 @@ def ohlcv_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
 
     Plan for minute (or second) bars: all deliveries of a trade carry the
     same ticker and time, so they share a bar. The narrow tick rows are
-    shuffled once by (symbol, bucket); that partitioning serves both the
-    per-trade aggregate (removing re-deliveries) and the per-bar aggregate,
-    with no second exchange. A bucket of one ticker is bounded by that
-    ticker's trade rate, so a hot ticker spreads over all its minutes.
-    Coarser buckets would make hot partitions, so they remove re-deliveries
-    with a shuffle keyed by tick_id first, then aggregate with map-side
-    partial aggregation.
+    shuffled by (symbol, bucket, share), where the share is one of
+    ``BAR_SHARES`` hashes of tick_id, so a minute that holds much of the feed
+    spreads over as many tasks. There re-deliveries go and each share becomes
+    a partial bar; only those are shuffled again, by (symbol, bucket).
+    Coarser buckets hold more trades than a fixed number of shares can
+    spread, so they remove re-deliveries with a shuffle keyed by tick_id.
     """
     key = trade_order_key()
     if grain not in FINE_GRAINS:
@@ -70,9 +71,10 @@ def ohlcv_bars(ticks: DataFrame, grain: str = "minute") -> DataFrame:
         return trades.groupBy("symbol", utc_trunc(grain, "ts").alias("date")).agg(*_bar_aggregates(key))
     rows = ticks.select(
         normalized_symbol("symbol").alias("symbol"), utc_trunc(grain, "ts").alias("date"),
+        F.pmod(F.hash("tick_id"), F.lit(BAR_SHARES)).alias("_share"),
         "tick_id", "received_at", "ts", "price", "size",
-    ).repartition("symbol", "date")
-    trades = rows.groupBy("symbol", "date", "tick_id").agg(
+    ).repartition("symbol", "date", "_share")
+    trades = rows.groupBy("symbol", "date", "_share", "tick_id").agg(
         F.min_by("ts", "received_at").alias("ts"),
         F.min_by("price", "received_at").alias("price"),
         F.min_by("size", "received_at").alias("size"),

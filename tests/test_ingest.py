@@ -143,3 +143,18 @@ def test_tickers_lose_all_surrounding_white_space(spark):
 
     row = spark.createDataFrame([("\t ab c\n",)], "symbol string").select(normalized_symbol("symbol")).first()
     assert row[0] == "AB C"
+
+
+def test_destinations_resolve_to_shared_storage(spark):
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "file:///")
+        assert arc.shared_uri(spark, "/shared/out") == "file:/shared/out"
+        conf.set("fs.defaultFS", "viewfs://cluster/")
+        conf.set("fs.viewfs.mounttable.cluster.link./shared", "file:///tmp")
+        assert arc.shared_uri(spark, "/shared/out") == "viewfs://cluster/shared/out"
+    finally:
+        conf.set("fs.defaultFS", before)
+    assert arc.shared_uri(spark, "s3a://bucket/out") == "s3a://bucket/out"
+    assert arc.arrow_uri("s3a://bucket/out") == "s3://bucket/out"

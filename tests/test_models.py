@@ -83,3 +83,33 @@ def test_seeded_fit_does_not_depend_on_shuffle_settings(spark, sf_small, scratch
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert (first["r2"], first["rmse"], first["mae"]) == (second["r2"], second["rmse"], second["mae"])
     assert first["importances"] == second["importances"]
+
+
+def test_horizon_rows_label_and_drop(spark):
+    """Prices made up for the test: B repeats a minute, so both copies go."""
+    import datetime as dt
+
+    t = [dt.datetime(2020, 1, 2, 9, 30 + i) for i in range(5)]
+    rows = [("A", t[i], float(i), [0.0]) for i in range(5)]
+    rows += [("B", t[0], 10.0, [0.0]), ("B", t[1], 11.0, [0.0]), ("B", t[1], 12.0, [0.0]), ("B", t[2], 13.0, [0.0])]
+    features = spark.createDataFrame(rows, "stock string, date timestamp, close double, features array<double>")
+    got = {(r["stock"], r["date"]): (r["label"], r["label_date"]) for r in forest.horizon_rows(features, 2).collect()}
+    assert got == {("A", t[i]): (float(i + 2), t[i + 2]) for i in range(3)}
+    got = {(r["stock"], r["date"]): r["label"] for r in forest.horizon_rows(features, 1).where("stock = 'B'").collect()}
+    assert got == {("B", t[0]): 13.0}
+
+
+def test_horizon_forest_trains_only_on_labels_before_the_cut(spark, sf_small):
+    rows = forest.horizon_rows(feat.feature_table(spark, sf_small), 3).select("date", "label_date").collect()
+    lo, hi = min(r["date"] for r in rows), max(r["date"] for r in rows)
+    cut = lo + (hi - lo) * 0.7
+    got = forest.horizon_forest(spark, sf_small, 3).first()
+    assert got["n_train"] == sum(r["label_date"] < cut for r in rows)
+    assert got["n_test"] == sum(r["date"] >= cut for r in rows)
+
+
+def test_symbol_codes_widen_the_features_by_one_slot_per_stock(spark, sf_small):
+    bars = spark.read.parquet(os.path.join(sf_small, "minute_bars.parquet"))
+    stocks = bars.where("stock is not null").select("stock").distinct().count()
+    got = forest.symbol_encoded_forest(spark, sf_small).first()
+    assert got["n_features"] == 57 + stocks and got["n_train"] > 0 and got["n_test"] > 0

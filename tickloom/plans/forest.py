@@ -15,6 +15,7 @@ metrics and the feature importances.
 from __future__ import annotations
 
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,14 +56,19 @@ def fixed_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
     return df.repartition(n, "stock", "date").sortWithinPartitions("stock", "date", "label")
 
 
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Add ``_vec``, the features as a vector (they are stored as an array or a vector)."""
+    is_array = rows.schema["features"].dataType.typeName() == "array"
+    return rows.withColumn("_vec", array_to_vector("features") if is_array else F.col("features"))
+
+
 def fit_forest(train: DataFrame, rows: int | None = None, **overrides):
-    data = fixed_layout(train.withColumn("_vec", array_to_vector("features")), rows)
+    data = fixed_layout(with_vector(train), rows)
     return forest(**overrides).fit(data)
 
 
 def score(model, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows.withColumn("_vec", array_to_vector("features")))
-    return scored.drop("_vec")
+    return model.transform(with_vector(rows)).drop("_vec")
 
 
 def span_cut(rows: DataFrame, fraction: float, date: str = "date"):
@@ -192,7 +198,7 @@ def horizon_rows(features: DataFrame, h: int) -> DataFrame:
 def horizon_forest(spark: SparkSession, base_dir: str, h: int = 1) -> DataFrame:
     """Forecast the close h bars ahead; train rows need their label before the cut."""
     features = store_feature_table(feature_table(spark, base_dir), work_dir(spark, "features"))
-    rows = horizon_rows(features, h)
+    rows = store_feature_table(horizon_rows(features, h), work_dir(spark, "horizon_rows"))
     lo, hi, cut = span_cut(rows, TRAIN_FRACTION)
     c = utc_literal(cut)
     train = rows.where(F.col("label_date") < c)
@@ -295,14 +301,18 @@ def encode_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def symbol_encoded_forest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pooled forest with the stock's one-hot code appended to the features."""
+    """The pooled forest with the stock's one-hot code appended to the features.
+
+    Bars carry only the stock's index; its code is a sparse part of the vector.
+    """
     from tickloom.sources.tables import read_table
 
     bars = read_table(spark, base_dir, "minute_bars")
-    codes = symbol_codes(bars)
-    features = feature_table(spark, base_dir)
-    joined = features.join(codes.select("stock", "onehot"), "stock")
-    encoded = joined.select("stock", "date", LABEL, F.concat("features", "onehot").alias("features"))
+    codes = symbol_codes(bars).select("stock", "stock_index")
+    one_hot = OneHotEncoder(inputCol="stock_index", outputCol="code", dropLast=False).fit(codes)
+    rows = one_hot.transform(with_vector(feature_table(spark, base_dir)).join(codes, "stock"))
+    encoded = VectorAssembler(inputCols=["_vec", "code"], outputCol="all").transform(rows).select(
+        "stock", "date", LABEL, F.col("all").alias("features"))
     out_dir = work_dir(spark, "encoded")
     r = run_pooled_forest(store_feature_table(encoded, f"{out_dir}/features"), out_dir=out_dir)
     n_features = r["model"].numFeatures

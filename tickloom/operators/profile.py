@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from tickloom.operators.quantiles import exact_quantiles
+
 
 def is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
@@ -82,10 +84,7 @@ def describe_columns(df: DataFrame, columns: list[str], scale: int = 0) -> DataF
     """count, mean, sample std, min, exact quartiles and max per column.
 
     Quartiles interpolate linearly between order statistics at q * (n - 1).
-    ``percentile`` keeps one counter per distinct value, so its memory is
-    bounded by the number of distinct values, and partial aggregates merge
-    across partitions. Every statistic except count is rounded half-even
-    to ``scale`` places.
+    Every statistic except count is rounded half-even to ``scale`` places.
     """
     aggs = []
     for c in columns:
@@ -95,7 +94,6 @@ def describe_columns(df: DataFrame, columns: list[str], scale: int = 0) -> DataF
             F.avg(v).alias(f"{c}__mean"),
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
             F.max(v).alias(f"{c}__max"),
         ]
     stats = df.agg(*aggs)
@@ -110,14 +108,17 @@ def describe_columns(df: DataFrame, columns: list[str], scale: int = 0) -> DataF
             r(F.col(f"{c}__mean")).alias("mean"),
             r(F.col(f"{c}__std")).alias("std"),
             r(F.col(f"{c}__min")).alias("min"),
-            r(F.col(f"{c}__q")[0]).alias("p25"),
-            r(F.col(f"{c}__q")[1]).alias("p50"),
-            r(F.col(f"{c}__q")[2]).alias("p75"),
             r(F.col(f"{c}__max")).alias("max"),
         )
         for c in columns
     ]
-    return stats.select(F.inline(F.array(*rows)))
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), valid_value(df, c).cast("double").alias("v")) for c in columns
+    ]))).where("v is not null")
+    quartiles = exact_quantiles(cells, ["column"], "v", [0.25, 0.5, 0.75], few_groups=True).select(
+        "column", *[r(F.col("_q")[i]).alias(name) for i, name in enumerate(["p25", "p50", "p75"])])
+    return stats.select(F.inline(F.array(*rows))).join(F.broadcast(quartiles), "column", "left").select(
+        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def duplicate_groups(df: DataFrame) -> DataFrame:

@@ -132,6 +132,18 @@ def factorised(covariances: DataFrame) -> DataFrame:
     return rows.select("group", "centre", factor.alias("factor"))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written and read again.
+
+    Per-group tables are stored before documents are joined with them: their
+    size is then known when the join is planned, so small ones are broadcast and
+    the documents of a large group stay where they are.
+    """
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """MCD centre and factor per ``group``, with ``scale`` for distances.
 
@@ -139,26 +151,21 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
     a group's rows that are closest and estimates anew from them, which never
     enlarges the determinant. Estimates are stored between steps.
     """
-    spark, n = vectors.sparkSession, len(FEATURES)
-
-    def stored(rows: DataFrame) -> DataFrame:
-        path = work_dir(spark, "estimates")
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
+    n = len(FEATURES)
 
     quartiles = vectors.groupBy("group").agg(*[
         F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i, name in enumerate(FEATURES)])
     start = {f"_c{i}{j}": F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)
              for i in range(n) for j in range(i + 1)}
-    estimates = stored(factorised(quartiles.withColumns(start).withColumn("centre", F.array(*[F.col(f"_q{i}")[1] for i in range(n)]))))
+    estimates = stored(factorised(quartiles.withColumns(start).withColumn("centre", F.array(*[F.col(f"_q{i}")[1] for i in range(n)]))), "estimates")
     for _ in range(STEPS):
         far = with_distance(vectors.join(estimates, "group")).select("group", "d2", *FEATURES)
-        core = far.groupBy("group").agg(F.percentile_approx("d2", CORE, 1000).alias("most"))
+        core = stored(far.groupBy("group").agg(F.percentile_approx("d2", CORE, 1000).alias("most")), "core")
         inner = far.join(core, "group").where("d2 <= most")
         moments = inner.groupBy("group").agg(
             F.array(*[F.avg(name) for name in FEATURES]).alias("centre"),
             *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"_c{i}{j}") for i in range(n) for j in range(i + 1)])
-        estimates = stored(factorised(moments))
+        estimates = stored(factorised(moments), "estimates")
     core = with_distance(vectors.join(estimates, "group")).groupBy("group") \
         .agg(F.percentile_approx("d2", CORE, 1000).alias("most"))
     return estimates.join(core, "group").withColumn("scale", F.greatest(F.lit(1.0), F.col("most") / CORE_CHI2)).drop("most")
@@ -176,24 +183,22 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     under 100 documents are estimated per language, and small languages all
     together.
     """
-    spark = docs.sparkSession
     rows = docs.select(docs[id_column].alias("id"), docs[lang].alias("lang"), docs[source].alias("source"),
                        docs[text].alias("text"))
-    path = work_dir(spark, "statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    (text_statistics(F.col("text"), rows).drop("text").withColumn("base_failed", failed)
-     .withColumns(feature_columns()).write.parquet(path))
-    rows = spark.read.parquet(path)
+    rows = stored(text_statistics(F.col("text"), rows).drop("text").withColumn("base_failed", failed)
+                  .withColumns(feature_columns()), "statistics")
     passed = rows.where("not base_failed")
     own = F.to_json(F.struct("lang", "source"))
     spoken = F.to_json(F.struct("lang"))
     sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
     by_lang = passed.groupBy("lang").agg(F.count("*").alias("n_lang"))
-    groups = (sizes.join(by_lang, sizes["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
-              .select(own.alias("own"), F.when(F.col("n") >= MIN_GROUP, own).when(F.col("n_lang") >= MIN_GROUP, spoken)
-                      .otherwise("all").alias("group")))
+    groups = stored(
+        sizes.join(by_lang, sizes["lang"].eqNullSafe(by_lang["lang"])).drop(by_lang["lang"])
+        .select(own.alias("own"), F.when(F.col("n") >= MIN_GROUP, own).when(F.col("n_lang") >= MIN_GROUP, spoken)
+                .otherwise("all").alias("group")), "groups")
     vectors = passed.withColumn("own", own).join(groups, "own").select("group", *FEATURES)
-    estimates = groups.join(robust_estimates(vectors), "group").drop("group")
+    estimates = stored(groups.join(robust_estimates(vectors), "group").drop("group"), "estimates")
     judged = with_distance(rows.withColumn("own", own).join(estimates, "own", "left"))
     distance = F.when(~F.col("base_failed"), F.col("d2") / F.col("scale"))
     return judged.withColumn("distance", distance).select(

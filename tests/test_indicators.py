@@ -172,3 +172,13 @@ def test_hilbert_trendline_of_a_constant_is_the_constant():
     dc, trend = rec.hilbert_cycle(np.full(200, 42.0))
     assert np.allclose(trend[63:], 42.0)
     assert np.isnan(trend[:63]).all() and np.isnan(dc[:32]).all()
+
+
+def test_beta_takes_the_return_after_a_zero_price_as_zero(spark):
+    x, y = [2.0, 0.0, 4.0, 8.0], [1.0, 2.0, 2.0, 3.0]
+    start = dt.datetime(2020, 1, 2, 9, 30)
+    bars = spark.createDataFrame(
+        [("A", start + dt.timedelta(minutes=i), a, b, a, b, 1.0) for i, (a, b) in enumerate(zip(x, y))],
+        "symbol string, date timestamp, open double, high double, low double, close double, volume double")
+    # Returns of x are -1, 0 (after the zero) and 1; those of y are 1, 0 and 0.5.
+    _approx(_col(win.beta(bars, 3, "close", "open"), "beta"), [None, None, None, -0.25])

@@ -158,3 +158,77 @@ def test_destinations_resolve_to_shared_storage(spark):
         conf.set("fs.defaultFS", before)
     assert arc.shared_uri(spark, "s3a://bucket/out") == "s3a://bucket/out"
     assert arc.arrow_uri("s3a://bucket/out") == "s3://bucket/out"
+
+
+def _archives_by_path(spark, scratch):
+    os.makedirs(os.path.join(scratch, "zips"))
+    for name, body in (("a.zip", _archive_bytes()), ("b.zip", _evil_bytes())):
+        with open(os.path.join(scratch, "zips", name), "wb") as f:
+            f.write(body)
+    return arc.archives_under(spark, os.path.join(scratch, "zips"))
+
+
+def test_archives_by_path_match_archives_in_rows(spark, scratch):
+    by_path, by_body = _archives_by_path(spark, scratch), _archives(spark)
+    assert by_path.count() == 2
+
+    def plain(df):
+        return sorted(map(repr, df.drop("archive_id").collect()))
+
+    assert plain(arc.archive_manifest(by_path)) == plain(arc.archive_manifest(by_body))
+    assert plain(arc.stock_file_lines(by_path)) == plain(arc.stock_file_lines(by_body))
+    report = arc.archive_extract(by_path, os.path.join(scratch, "out"))
+    assert plain(report) == plain(arc.archive_extract(by_body, os.path.join(scratch, "out2")))
+    assert not os.path.exists(os.path.join(scratch, "out", "escape.csv"))
+    tasks = arc._dealt(by_path).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 2  # more than one task per archive
+
+
+def test_long_stock_files_keep_their_header_and_order(spark, monkeypatch):
+    chunks = list(arc._stock_lines([_archives(spark).toPandas()]))
+    monkeypatch.setattr(arc, "LINE_CHUNK", 2)
+    cut = list(arc._stock_lines([_archives(spark).toPandas()]))
+    assert len(cut) > len(chunks)
+    joined = {}
+    for c in cut:
+        row = c.iloc[0]
+        lines = joined.setdefault(row["member"], [])
+        assert row["first_no"] == len(lines)
+        lines += row["lines"]
+        assert row["header"] == lines[0]
+    assert joined == {c.iloc[0]["member"]: c.iloc[0]["lines"] for c in chunks}
+
+
+def test_merged_csv_with_plain_timestamps_loads_typed(spark, scratch):
+    path = os.path.join(scratch, "all_stocks.csv")
+    with open(path, "w") as f:
+        f.write("Stock," + HEADER.upper() + "\n")
+        f.write("AAA," + _line("2020-01-02 09:30:00", 10) + "\n")
+        f.write("BBB,2020-01-02 09:31:00,,-,NaN" + ",1" * 55 + "\n")
+    got = vendor_csv.read_merged_csv(spark, path)
+    assert got.columns == vendor_csv.TABLE_COLUMNS
+    a, b = got.orderBy("stock").collect()
+    assert str(a["date"]) == "2020-01-02 09:30:00" and a["open"] == 10.0 and a["beta"] == 38.5
+    assert (b["open"], b["high"], b["low"], b["close"]) == (None, None, None, 1.0)
+
+
+def test_ingest_jobs_refuse_an_existing_target(spark, sf_tiny, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from tickloom.plans.ingest import stock_files_merge, typed_bar_load
+
+    for job in (stock_files_merge, typed_bar_load):
+        out = os.path.join(scratch, job.__name__)
+        assert job(spark, sf_tiny, out).count() > 0
+        with pytest.raises(AnalysisException):
+            job(spark, sf_tiny, out)
+
+
+def test_feature_table_replaces_the_one_at_its_path(spark, sf_tiny, scratch):
+    from tickloom.plans.features import slot_names, stored_feature_table
+
+    path = os.path.join(scratch, "features")
+    first = stored_feature_table(spark, sf_tiny, path).count()
+    again = stored_feature_table(spark, sf_tiny, path)
+    assert again.count() == first and len(slot_names(spark.read.parquet(path))) == 57

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.session import work_dir
 from tickloom.sources.tables import read_table
 
 KEY_COLUMNS = ("stock", "date")
@@ -60,8 +61,9 @@ def feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return assemble_features(read_table(spark, base_dir, "minute_bars"))
 
 
-def stored_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build, store and restart from the feature table."""
-    from tickloom.session import work_dir
+def stored_feature_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Build, store and restart from the feature table.
 
-    return store_feature_table(feature_table(spark, base_dir), work_dir(spark, "features"))
+    A run replaces the table at ``path``; without one it goes to a new working folder.
+    """
+    return store_feature_table(feature_table(spark, base_dir), path or work_dir(spark, "features"))

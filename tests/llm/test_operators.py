@@ -209,3 +209,18 @@ def test_pipeline_keeps_columns_and_one_of_each_copy(spark, sf_tiny):
     assert left.columns == docs.columns
     assert left.count() == left.select("doc_id").distinct().count()
     assert corpus_pipeline.cut_repeated_passages(spark, docs, sf_tiny).schema.simpleString() == docs.schema.simpleString()
+
+
+def test_unique_text_stays_when_one_document_dominates_a_passage(spark, monkeypatch):
+    phrase = "this made up phrase of a log begins every line and has more than thirty-two bytes "
+    line = lambda seed: phrase * 2 + " ".join(made_up_words(25, seed))
+    rows = [(0, "\n".join(line(k) for k in range(300)), None, None, 0)] + [(i, line(1000 + i), None, None, 0) for i in range(1, 30)]
+    rows += [(50, line(1001) + " end", None, None, 0)]
+    monkeypatch.setattr(repeats, "MOST_ALIKE", 40)
+    got = {r.doc_id: r.repeats.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    count = Counter(t[i:i + 200] for _, t, *_ in rows for i in range(len(t) - 199))
+    expected = {}
+    for k, t, *_ in rows:
+        covered = {j for i in range(len(t) - 199) if count[t[i:i + 200]] > 1 for j in range(i, i + 200)}
+        expected[k] = len(covered)
+    assert got == expected and got[1] > 0 and got[2] == 0

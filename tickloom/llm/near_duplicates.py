@@ -172,7 +172,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     sizes = members.groupBy("chain").agg(F.sum("n_shingles").alias("size"))
     sets = docs.join(members, "id").select("chain", "id", "text").mapInArrow(read, "chain long, id long, shingles binary")
-    return (deal_blocks(sets, "chain", "id", sizes, MOST_SHINGLES).select("chain", "deal", "id", "shingles")
+    return (deal_blocks(sets, "chain", ["id"], sizes, MOST_SHINGLES).select("chain", "deal", "id", "shingles")
             .repartition("chain", "deal").sortWithinPartitions("chain", "deal").mapInArrow(link, "a long, b long"))
 
 

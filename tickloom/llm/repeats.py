@@ -142,9 +142,15 @@ def strings_in_common(alike: DataFrame) -> DataFrame:
     """Starts of repeated strings in stretches with equal leading bytes.
 
     ``alike`` has ``leading``, ``deal``, ``key``, ``start`` and ``bytes``.
-    Tasks see whole deals, in order, a bounded number at a time.
+    Tasks see whole deals, in order, a bounded number at a time. A stretch that
+    several of these deals hold is compared once, not with its own copies.
     """
     def compare(rows: pa.Table):
+        places = np.stack([rows.column(c).to_numpy() for c in ("key", "start")])
+        order = np.lexsort(places)
+        again = (np.diff(places[:, order]) == 0).all(axis=0)
+        if again.any():
+            rows = rows.take(pa.array(np.sort(order[np.append(True, ~again)])))
         text = rows.column("bytes").combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
         data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
@@ -217,7 +223,7 @@ def repeated_starts(packed: DataFrame, found: DataFrame) -> DataFrame:
     alike = packed.dropDuplicates(["key"]).join(wanted, "key").select("key", "packed", "n_bytes", "wanted") \
         .mapInArrow(cut_out, "leading long, key long, start long, bytes binary")
     sizes = found.where(F.col("found").bitwiseAND(PART) != 0).groupBy("leading").agg(F.count("*").alias("size"))
-    return whole.union(strings_in_common(deal_blocks(alike, "leading", "key", sizes, MOST_ALIKE)))
+    return whole.union(strings_in_common(deal_blocks(alike, "leading", ["key", "start"], sizes, MOST_ALIKE)))
 
 
 def spans_to_remove(ranges: list[dict], n_bytes: int) -> list[tuple[int, int]]:

@@ -56,18 +56,18 @@ def by_size(batches, n_bytes: int) -> Iterator[pa.RecordBatch]:
             first = last
 
 
-def deal_blocks(rows: DataFrame, group: str, order: str, sizes: DataFrame, most: int) -> DataFrame:
+def deal_blocks(rows: DataFrame, group: str, order: list[str], sizes: DataFrame, most: int) -> DataFrame:
     """Give every group tasks in which each pair of its rows meets.
 
     Adds ``deal``. ``sizes`` has ``group`` and ``size``. A group of size
     ``most`` or less has one deal. A larger one is cut into blocks by a hash
-    of ``order``, and each pair of blocks is one deal: rows are copied once
+    of the columns ``order``, and each pair of blocks is one deal: rows are copied once
     for every other block, no pair is left out, and a deal holds about
     ``most`` at the most.
     """
     blocks = sizes.where(F.col("size") > most) \
         .select(group, F.ceil(F.col("size") * 2 / most).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64(order), F.col("n_blocks")).cast("int")
+    block = F.pmod(F.xxhash64(*order), F.col("n_blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda b: b != F.col("block"))
     deals = F.when(F.col("n_blocks").isNull(), F.array(F.lit(0))).otherwise(F.transform(
         others, lambda b: F.least(b, "block") * F.col("n_blocks") + F.greatest(b, "block")))

@@ -17,6 +17,9 @@ from tickloom.llm.toxicity import score_toxicity, trained_model
 from tickloom.session import work_dir
 from tickloom.sources.tables import read_table
 
+#: Documents that share so many of their shingles, in percent, are near copies.
+NEAR_PERCENT = 80
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose id isn't among ``rejected``; those without an id stay."""
@@ -36,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
     smallest id, and one row of each id. Rows without an id stay."""
-    left = without(docs, group_near_duplicates(docs).where("not kept"))
+    left = without(docs, group_near_duplicates(docs, NEAR_PERCENT).where("not kept"))
     return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
 
 

@@ -224,3 +224,15 @@ def test_unique_text_stays_when_one_document_dominates_a_passage(spark, monkeypa
         covered = {j for i in range(len(t) - 199) if count[t[i:i + 200]] > 1 for j in range(i, i + 200)}
         expected[k] = len(covered)
     assert got == expected and got[1] > 0 and got[2] == 0
+
+
+def test_pipeline_drops_copies_from_80_percent(spark):
+    import corpus_pipeline
+
+    rows = []
+    for k in range(20):  # two changed words of 120: 106 of 126 shingles are shared
+        words = made_up_words(120, 100 + k)
+        rows += [(2 * k, " ".join(words), "en", "s", 0), (2 * k + 1, " ".join([*words[:40], "x", *words[41:80], "y", *words[81:]]), "en", "s", 0)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 40, 2))
+    assert [near_duplicates.half_keys_for(p) for p in (80, 85)] == [13, 9]

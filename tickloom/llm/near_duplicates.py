@@ -1,11 +1,12 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
-Two documents are linked if their sets of five-word shingles are at least 85 %
-alike (intersection to union). Candidates share a table key. Keys need many
-minhashes; here two small collections of half keys are computed, and each pair
-of one half from either collection is a table key: 81 tables of 8 minhashes
-from 72 minhashes, not 648. Documents at the threshold meet in some table with
-a probability of 99.7 %, those 90 % alike with 99.99 %.
+Two documents are linked if their sets of five-word shingles are alike
+(intersection to union) by a given share. Candidates share a table key. Keys
+need many minhashes; here two small collections of half keys are computed, and
+each pair of one half from either collection is a table key: for a share of
+85 %, 81 tables of 8 minhashes from 72 minhashes, not 648. Lower shares take
+more half keys, so that documents at the threshold always meet in some table
+with a probability of 99.7 %.
 
 Documents with equal sets are one class, represented by its smallest id.
 Classes that share a table key are chained, not paired. In every chain, whole
@@ -27,9 +28,9 @@ from tickloom.session import work_dir
 from tickloom.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-HALF_KEYS = 9
 ROWS_PER_HALF = 4
-LEAST_PERCENT = 85
+#: How likely two documents at the threshold share a table key, at least.
+LEAST_CHANCE = 0.997
 #: Shingles that one task compares with each other at most.
 MOST_SHINGLES = 4_000_000
 
@@ -55,8 +56,16 @@ def shingle_sets(chunk: Chunk):
             yield rolled[:0]
 
 
-def minhash_constants() -> tuple[np.ndarray, np.ndarray]:
-    n = 2 * HALF_KEYS * ROWS_PER_HALF
+def half_keys_for(percent: float) -> int:
+    """Half keys per collection with which documents so much alike meet."""
+    same, n = min(0.9999, (percent / 100) ** ROWS_PER_HALF), 1
+    while (1 - (1 - same) ** n) ** 2 < LEAST_CHANCE:
+        n += 1
+    return n
+
+
+def minhash_constants(n_halves: int) -> tuple[np.ndarray, np.ndarray]:
+    n = 2 * n_halves * ROWS_PER_HALF
     random = mix(np.arange(1, 2 * n + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
     return (random[:n, None] >> np.uint64(32)).astype(np.uint32), (random[n:, None] >> np.uint64(32)).astype(np.uint32) | 1
 
@@ -69,16 +78,16 @@ def half_keys(shingles: np.ndarray, offsets: np.ndarray, multipliers: np.ndarray
         values = short[at:at + 4096] ^ offsets
         values *= multipliers
         np.minimum(low, values.min(axis=1), out=low)
-    halves = np.zeros(2 * HALF_KEYS, np.uint64)
+    halves = np.zeros(len(multipliers) // ROWS_PER_HALF, np.uint64)
     for column in low.reshape(-1, ROWS_PER_HALF).T:
         halves = mix(halves * np.uint64(0x9E3779B97F4A7C15) + column)
     return halves
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, n_halves: int) -> DataFrame:
     """Per row (``id``, ``text``): set size, two hashes of the set, half keys."""
     def sign(batches):
-        offsets, multipliers = minhash_constants()
+        offsets, multipliers = minhash_constants(n_halves)
         for batch in batches:
             for chunk in text_chunks(batch.column(1)):
                 sizes, sets, halves = [], [], []
@@ -95,16 +104,16 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, set_a long, set_b long, halves array<long>")
 
 
-def chained_candidates(classes: DataFrame) -> DataFrame:
+def chained_candidates(classes: DataFrame, n_halves: int) -> DataFrame:
     """Links between classes that share a table key: each to the key's smallest."""
-    keys = (classes.select("id", F.posexplode(F.slice("halves", 1, HALF_KEYS)).alias("i", "first"), "halves")
-            .select("id", "i", "first", F.posexplode(F.slice("halves", HALF_KEYS + 1, HALF_KEYS)).alias("j", "second"))
+    keys = (classes.select("id", F.posexplode(F.slice("halves", 1, n_halves)).alias("i", "first"), "halves")
+            .select("id", "i", "first", F.posexplode(F.slice("halves", n_halves + 1, n_halves)).alias("j", "second"))
             .select("id", F.xxhash64("i", "first", "j", "second").alias("key")))
     so_far = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return keys.withColumn("b", F.min("id").over(so_far)).where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
-def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: float) -> list[tuple[int, int]]:
     """Links that connect all sets which are alike, directly or through others.
 
     From each set in turn, all sets not yet reached are compared at once by
@@ -114,7 +123,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     sizes = np.array([len(s) for s in sets])
     if len(sets) == 2:
         shared = len(np.intersect1d(*sets, assume_unique=True))
-        return [(int(ids[0]), int(ids[1]))] if 100 * shared >= LEAST_PERCENT * (sizes.sum() - shared) else []
+        return [(int(ids[0]), int(ids[1]))] if 100 * shared >= percent * (sizes.sum() - shared) else []
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, code = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(code, kind="stable")
@@ -132,7 +141,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
             counts, starts = first[own + 1] - first[own], first[own]
             places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             shared = np.bincount(owners[places], minlength=len(sets))
-            near = waiting & (100 * shared >= LEAST_PERCENT * (sizes[at] + sizes - shared))
+            near = waiting & (100 * shared >= percent * (sizes[at] + sizes - shared))
             for other in np.flatnonzero(near):
                 links.append((int(ids[at]), int(ids[other])))
                 queue.append(int(other))
@@ -140,7 +149,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, members: DataFrame, percent: float) -> DataFrame:
     """Links between classes of one chain, decided on whole sets.
 
     ``docs`` has ``id`` and ``text``; ``members`` has ``id``, ``chain`` and
@@ -156,7 +165,7 @@ def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     def link(batches):
         def done(ids, sets):
-            return link_sets(np.array(ids), sets) if len(ids) > 1 else []
+            return link_sets(np.array(ids), sets, percent) if len(ids) > 1 else []
         group, ids, sets = None, [], []
         for batch in batches:
             links = []
@@ -176,9 +185,11 @@ def confirmed_links(docs: DataFrame, members: DataFrame) -> DataFrame:
             .repartition("chain", "deal").sortWithinPartitions("chain", "deal").mapInArrow(link, "a long, b long"))
 
 
-def group_near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: float = 85, text: str = "text", id_column: str = "doc_id") -> DataFrame:
     """Group documents by near-duplicate links.
 
+    Documents are linked if at least ``percent`` of their shingles are shared.
+
     Returns one row per input row: the id column, ``n_shingles``,
     ``component_id`` (the smallest id reachable over links, itself included)
     and ``kept`` (whether that is the row's own id). Words are runs without
@@ -191,17 +202,18 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", id_column: str =
     ship_package(spark)
     rows = docs.select(docs[id_column].cast("long").alias("id"), docs[text].alias("text"))
     path = work_dir(spark, "signatures")
-    signatures(rows).write.parquet(path)
+    n_halves = half_keys_for(percent)
+    signatures(rows, n_halves).write.parquet(path)
     signed = spark.read.parquet(path)
     with_set = signed.where("n_shingles > 0 and id is not null")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = with_set.groupBy(*same_set).agg(F.min("id").alias("class"))
     heads = with_set.join(classes, same_set).where(F.col("id") == F.col("class")).dropDuplicates(["id", *same_set])
-    chains = connected_components(chained_candidates(heads))
+    chains = connected_components(chained_candidates(heads, n_halves))
     members = chains.select(F.col("node").alias("id"), F.col("root").alias("chain")) \
         .union(chains.select("root", "root").distinct()) \
         .join(heads.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-    roots = connected_components(confirmed_links(rows, members))
+    roots = connected_components(confirmed_links(rows, members, percent))
     component = F.coalesce("root", "class", "id")
     return (signed.join(classes, same_set, "left").join(roots, F.col("class") == F.col("node"), "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
@@ -209,5 +221,5 @@ def group_near_duplicates(docs: DataFrame, text: str = "text", id_column: str =
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents."""
-    return group_near_duplicates(read_table(spark, base_dir, "documents"))
+    """Near-duplicate groups of all documents, linked from 85 %."""
+    return group_near_duplicates(read_table(spark, base_dir, "documents"), percent=85)

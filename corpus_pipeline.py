@@ -21,26 +21,40 @@ from tickloom.sources.tables import read_table
 NEAR_PERCENT = 80
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``rejected``; those without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of the whole row.
+
+    Ids can be missing or shared by different texts. Rows with one key are equal
+    in every column, so a verdict on one of them holds for all.
+    """
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *[docs[c].isNull() for c in docs.columns]))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows whose key isn't among ``rejected``, without the key."""
+    return rows.join(rejected.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers of their group."""
-    return without(docs, judge_quality(docs).where("not kept"))
+    rows = with_row_key(docs)
+    return without(rows, judge_quality(rows, id_column="row_key").where("not kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the network, trained on the stored labels, finds toxic."""
-    return without(docs, score_toxicity(docs, trained_model(spark, base_dir)).where("predicted = 1"))
+    rows = with_row_key(docs)
+    return without(rows, score_toxicity(rows, trained_model(spark, base_dir), id_column="row_key").where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
-    smallest id, and one row of each id. Rows without an id stay."""
-    left = without(docs, group_near_duplicates(docs, NEAR_PERCENT).where("not kept"))
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    smallest id if any has one, and one of rows that are equal throughout."""
+    rows = with_row_key(docs)
+    groups = group_near_duplicates(rows, NEAR_PERCENT, id_column="row_key").select("row_key", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -236,3 +236,16 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS), "")
     assert sorted(r.doc_id for r in left.collect()) == list(range(0, 40, 2))
     assert [near_duplicates.half_keys_for(p) for p in (80, 85)] == [13, 9]
+
+
+def test_pipeline_judges_rows_without_an_id_and_rows_that_share_one(spark):
+    import corpus_pipeline
+
+    clean = [" ".join(made_up_words(80, k)) for k in range(4)]
+    rows = [(None, clean[0], "en", "s", 0), (None, clean[0], "en", "s", 1), (None, "too short", "en", "s", 0),
+            (7, clean[1], "en", "s", 0), (7, clean[2], "en", "s", 0), (7, "short too", "en", "s", 0), (9, clean[3], None, "s", 0), (8, clean[3], "s", None, 0)]
+    docs = spark.createDataFrame(rows, DOCS)
+    good = corpus_pipeline.drop_low_quality(spark, docs, "")
+    assert sorted(r.text for r in good.collect()) == sorted([clean[0], *clean, clean[3]])
+    left = corpus_pipeline.drop_near_duplicates(spark, good, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(0, clean[0]), (7, clean[1]), (7, clean[2]), (8, clean[3])])

@@ -249,3 +249,11 @@ def test_pipeline_judges_rows_without_an_id_and_rows_that_share_one(spark):
     assert sorted(r.text for r in good.collect()) == sorted([clean[0], *clean, clean[3]])
     left = corpus_pipeline.drop_near_duplicates(spark, good, "")
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(0, clean[0]), (7, clean[1]), (7, clean[2]), (8, clean[3])])
+
+
+@pytest.mark.parametrize("seeds", [1, 60])
+def test_quality_rejects_junk_that_is_a_third_of_its_group(spark, seeds):
+    rows = [(i, " ".join(made_up_words(80 + i, i)) + ".", "en", "s", 0) for i in range(120)]
+    rows += [(500 + i, " ".join(w + "%%%" for w in made_up_words(80, i % seeds)), "en", "s", 0) for i in range(60)]
+    got = quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(500, 560))

@@ -2,8 +2,8 @@
 
 Documents of one language and source have similar statistics. For each such
 group, the minimum covariance determinant (MCD) estimates centre and spread
-from the three quarters of documents that lie closest together, so junk does
-not distort them. A document far from its group's centre, in terms of that
+from the half of the different documents that lie closest together, so junk
+does not distort them, even if it is alike or copied. A document far from its group's centre, in terms of that
 spread (its Mahalanobis distance), is rejected.
 
 All of it runs as DataFrame expressions inside the JVM.
@@ -29,9 +29,9 @@ SYMBOLS = "[#*$%&|<>]"
 #: The vector: square roots of smoothed shares, and the smoothed word length.
 #: Smoothing draws short texts, whose shares vary by chance, to typical values.
 FEATURES = ("symbols", "capitals", "marks", "word_length", "same_lines")
-CORE = 0.75
-#: The 75 % quantile of the chi-squared distribution with five degrees of freedom.
-CORE_CHI2 = 6.626
+CORE = 0.5
+#: The median of the chi-squared distribution with five degrees of freedom.
+CORE_CHI2 = 4.351
 STEPS = 4
 #: Spread that every statistic is granted, so groups without any variation
 #: don't reject a document for a single symbol.
@@ -147,17 +147,20 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 def robust_estimates(vectors: DataFrame) -> DataFrame:
     """MCD centre and factor per ``group``, with ``scale`` for distances.
 
-    Starting from medians and quartiles, each step keeps the three quarters of
-    a group's rows that are closest and estimates anew from them, which never
-    enlarges the determinant. Estimates are stored between steps.
+    Equal vectors count once. Starting from medians and median deviations, each
+    step keeps the half of a group's vectors that is closest and estimates anew
+    from it, which never enlarges the determinant. Estimates are stored between
+    steps.
     """
     n = len(FEATURES)
-
-    quartiles = vectors.groupBy("group").agg(*[
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i, name in enumerate(FEATURES)])
-    start = {f"_c{i}{j}": F.pow((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)
-             for i in range(n) for j in range(i + 1)}
-    estimates = stored(factorised(quartiles.withColumns(start).withColumn("centre", F.array(*[F.col(f"_q{i}")[1] for i in range(n)]))), "estimates")
+    vectors = stored(vectors.select("group", *FEATURES).distinct(), "vectors")
+    medians = stored(vectors.groupBy("group").agg(
+        F.array(*[F.percentile_approx(name, 0.5, 1000) for name in FEATURES]).alias("centre")), "medians")
+    deviations = vectors.join(medians, "group").groupBy("group").agg(F.first("centre").alias("centre"), *[
+        F.pow(1.4826 * F.percentile_approx(F.abs(F.col(name) - F.col("centre")[i]), 0.5, 1000), 2).alias(f"_c{i}{i}")
+        for i, name in enumerate(FEATURES)])
+    apart = {f"_c{i}{j}": F.lit(0.0) for i in range(n) for j in range(i)}
+    estimates = stored(factorised(deviations.withColumns(apart)), "estimates")
     for _ in range(STEPS):
         far = with_distance(vectors.join(estimates, "group")).select("group", "d2", *FEATURES)
         core = stored(far.groupBy("group").agg(F.percentile_approx("d2", CORE, 1000).alias("most")), "core")

@@ -257,3 +257,13 @@ def test_quality_rejects_junk_that_is_a_third_of_its_group(spark, seeds):
     rows += [(500 + i, " ".join(w + "%%%" for w in made_up_words(80, i % seeds)), "en", "s", 0) for i in range(60)]
     got = quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id for r in got if not r.kept} == set(range(500, 560))
+
+
+def test_near_copies_of_one_vector_spread_over_ranges(spark):
+    values = np.random.default_rng(9).standard_normal(16) + np.random.default_rng(10).standard_normal((1000, 16)) * 1e-9
+    cells = neighbours.curve_places(values).tolist()
+    rows = spark.createDataFrame([(i, v.tolist(), c) for i, (v, c) in enumerate(zip(values, cells))],
+                                 "vec_id long, vector array<double>, places array<long>")
+    placed = neighbours.by_ordering(rows)
+    sizes = placed.groupBy("ordering", neighbours.range_of_place(placed, 10).alias("range")).count().collect()
+    assert len(sizes) == 10 * neighbours.ORDERINGS and max(r["count"] for r in sizes) <= 110

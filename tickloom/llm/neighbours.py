@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.shipping import ship_package
@@ -21,6 +21,8 @@ from tickloom.sources.tables import read_table
 ORDERINGS = 4
 DIRECTIONS = 8
 BITS = 5
+#: Bits of a place that order the vectors of one cell; cell and hash fit a long.
+HASH_BITS = 63 - DIRECTIONS * BITS
 #: Vectors in a range, and queries that one task compares with them.
 RANGE_VECTORS = 16_384
 TASK_QUERIES = 8_192
@@ -71,6 +73,28 @@ def curve_places(vectors: np.ndarray, seed: int = 5) -> np.ndarray:
     return np.stack(places, axis=1)
 
 
+def by_ordering(placed: DataFrame) -> DataFrame:
+    """A row for each vector and ordering, with its ``place``.
+
+    Vectors in one cell of the curve follow each other by a hash of their id,
+    another one in each ordering, so a crowded cell can be cut into ranges too.
+    """
+    rows = placed.select("vec_id", "vector", F.posexplode("places").alias("ordering", "cell"))
+    within = F.shiftrightunsigned(F.xxhash64("vec_id", "ordering"), 64 - HASH_BITS)
+    return rows.withColumn("place", F.shiftleft("cell", HASH_BITS).bitwiseOR(within)).drop("cell")
+
+
+def range_of_place(rows: DataFrame, n_ranges: int) -> Column:
+    """In which of ``n_ranges`` about equal ranges of ``rows`` a place lies: the
+    number of cuts below it."""
+    cuts = [[] for _ in range(ORDERINGS)]
+    if n_ranges > 1:
+        shares = [k / n_ranges for k in range(1, n_ranges)]
+        for row in rows.groupBy("ordering").agg(F.percentile_approx("place", shares, 10_000).alias("cuts")).collect():
+            cuts[row["ordering"]] = row["cuts"]
+    return F.size(F.filter(F.lit(cuts).cast("array<array<long>>")[F.col("ordering")], lambda c: c < F.col("place")))
+
+
 def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
     """For each query, its ``k`` largest inner products: query id, id, score."""
     order = np.argsort(ids, kind="stable")
@@ -121,22 +145,15 @@ def search(vectors: DataFrame, is_query, k: int = 20, vector: str = "embedding",
                     [*batch.columns, pa.array(list(curve_places(values)), pa.list_(pa.int64()))], ["vec_id", "vector", "places"])
 
     placed = rows.where(F.size(own) == usual["n"]).mapInArrow(place, "vec_id long, vector array<double>, places array<long>")
-    by_order = placed.select("vec_id", "vector", F.posexplode("places").alias("ordering", "place"))
-    cuts = [[] for _ in range(ORDERINGS)]
-    if n_ranges > 1:
-        shares = [k / n_ranges for k in range(1, n_ranges)]
-        for row in by_order.groupBy("ordering").agg(F.percentile_approx("place", shares, 10_000).alias("cuts")).collect():
-            cuts[row["ordering"]] = row["cuts"]
-    # In which range a place lies: the number of cuts below it.
-    ranged = by_order.withColumn("range", F.size(F.filter(
-        F.lit(cuts).cast("array<array<long>>")[F.col("ordering")], lambda c: c < F.col("place"))))
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    different = by_ordering(placed.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1))
+    in_range = range_of_place(different, n_ranges)
     n_slices = max(1, -(-int(placed.where(is_query).count() * min(1.0, 2 * COVERED)) // TASK_QUERIES))
-    copies = Window.partitionBy("ordering", "vector").orderBy("vec_id")
-    candidates = (ranged.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+    candidates = (different.withColumn("range", in_range)
                   .select("ordering", "range", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("slice"),
                           F.lit(False).alias("asks"), "vec_id", "vector"))
     around = F.sequence(F.greatest(F.lit(0), F.col("range") - reach), F.least(F.lit(n_ranges - 1), F.col("range") + reach))
-    queries = ranged.where(is_query).select(
+    queries = by_ordering(placed.where(is_query)).withColumn("range", in_range).select(
         "ordering", F.explode(around).alias("range"), F.pmod(F.xxhash64("vec_id"), F.lit(n_slices)).cast("int").alias("slice"),
         F.lit(True).alias("asks"), "vec_id", "vector")
 

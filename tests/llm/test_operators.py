@@ -143,9 +143,9 @@ def test_longest_url_rule_wins(spark):
 
 def test_license_wording_decides(docs):
     match = licenses.LicenseMatcher(licenses.TEMPLATES).match
-    assert match("This work is licensed under the GNU General Public License, version 2.")[0] == "GPL-2.0"
-    assert match("This work is licensed under the GNU General Public License, version 3.")[0] == "GPL-3.0"
-    assert match("Ask for permission before you park here.")[0] is None
+    assert match("This work is licensed under the GNU General Public License, version 2.")[0][0] == "GPL-2.0"
+    assert match("This work is licensed under the GNU General Public License, version 3.")[0][0] == "GPL-3.0"
+    assert match("Ask for permission before you park here.") == []
     found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.scan_licenses(docs).collect()}
     assert found.pop(14) == ["MIT"] and not any(found.values())
 
@@ -267,3 +267,18 @@ def test_near_copies_of_one_vector_spread_over_ranges(spark):
     placed = neighbours.by_ordering(rows)
     sizes = placed.groupBy("ordering", neighbours.range_of_place(placed, 10).alias("range")).count().collect()
     assert len(sizes) == 10 * neighbours.ORDERINGS and max(r["count"] for r in sizes) <= 110
+
+
+def test_wrapped_license_texts_and_adjacent_notices_are_all_found():
+    import textwrap
+
+    matcher = licenses.LicenseMatcher(licenses.TEMPLATES)
+    found = lambda text: [name for block in licenses.candidate_blocks(text) for name, *_ in matcher.match(block)]
+    for name, passages in licenses.TEMPLATES.items():
+        for passage in passages:
+            for width in (40, 60, 78):
+                assert found("Some title\n\n" + textwrap.fill(passage, width) + "\n\nmore text") == [name]
+    notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "Licensed under CC BY-SA 4.0.",
+               "This work is licensed under the GNU General Public License, version 2.", "Licensed under the ISC License."]
+    assert found("\n".join(notices)) == found(" ".join(notices)) == ["MIT", "Apache-2.0", "CC-BY-SA-4.0", "GPL-2.0", "ISC"]
+    assert found(" ".join([*made_up_words(5000, 1), notices[0], *made_up_words(5000, 2)])) == ["MIT"]

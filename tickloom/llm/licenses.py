@@ -1,16 +1,15 @@
 """License scans by conditional compression.
 
 A text that repeats a license's wording compresses better when the license is
-given to the compressor as a dictionary. Blocks of a document that mention
-licensing are compressed with each template in turn; the templates that save
-most are then compared with the block word by word, and the differences
-confirm or reject them.
+given to the compressor as a dictionary. Paragraphs of a document that mention
+licensing are compressed with each template in turn; all templates that save
+size are then compared with them word by word, and the differences confirm or
+reject them.
 """
 
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
 
 import pandas as pd
 import zstandard
@@ -71,41 +70,74 @@ TEMPLATES = {
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 CUE = r"(?i)licen[cs]e|copyright|permission|redistribut|warrant|free software"
-#: Lines with a cue form one block if at most this many lines lie between.
+#: Paragraphs with a cue form one block if at most this many lines lie between.
 MAX_GAP = 2
-#: So many templates, best compression first, are compared word by word.
-COMPARED = 3
+#: Blocks are compressed in pieces of so many characters that overlap by more
+#: than a notice, so what a short notice saves stands out in a long block.
+PIECE, OVERLAP = 2_000, 800
 #: A template is confirmed if its words and the block's differ in at most this
 #: share of the template's words.
 MAX_DIFFERENCE = 0.2
 
 
 def candidate_blocks(text: str) -> list[str]:
-    """Runs of lines that mention licensing."""
+    """Runs of whole paragraphs that mention licensing."""
     lines = text.split("\n")
-    cues = [i for i, line in enumerate(lines) if re.search(CUE, line)]
     blocks: list[list[int]] = []
-    for i in cues:
-        if blocks and i - blocks[-1][1] <= MAX_GAP + 1:
-            blocks[-1][1] = i
+    for i, line in enumerate(lines):
+        if (blocks and i < blocks[-1][1]) or not re.search(CUE, line):
+            continue
+        first, end = i, i + 1
+        while first and lines[first - 1].strip():
+            first -= 1
+        while end < len(lines) and lines[end].strip():
+            end += 1
+        if blocks and first - blocks[-1][1] <= MAX_GAP:
+            blocks[-1][1] = end
         else:
-            blocks.append([i, i])
-    return ["\n".join(lines[a:b + 1]) for a, b in blocks]
+            blocks.append([first, end])
+    return ["\n".join(lines[a:b]) for a, b in blocks]
 
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"\w+", text.lower())
 
 
-def word_differences(passage: list[str], block: list[str]) -> int:
-    """Words of the passage that the block changes, drops or interrupts,
-    where the two align best; text around the passage doesn't count."""
-    same = [m for m in SequenceMatcher(None, passage, block, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
-        return len(passage)
-    dropped = len(passage) - sum(m.size for m in same)
-    between = same[-1].b + same[-1].size - same[0].b - sum(m.size for m in same)
-    return max(dropped, between)
+def differences(passage: list[str], words: list[str], anywhere: bool) -> list[int]:
+    """Word edits between the passage and the words up to each place.
+
+    With ``anywhere``, the passage may begin at any word, else at the first.
+    The columns of the edit distance table are kept as bits (Myers' method).
+    """
+    masks: dict[str, int] = {}
+    for i, word in enumerate(passage):
+        masks[word] = masks.get(word, 0) | 1 << i
+    full, top, n = (1 << len(passage)) - 1, 1 << (len(passage) - 1), len(passage)
+    up, down, found = full, 0, []
+    for word in words:
+        same = masks.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (full & ~(across | up)), up & across
+        n += bool(more & top) - bool(less & top)
+        more, less, same = (more << 1 | (not anywhere)) & full, less << 1 & full, same | down
+        up, down = less | (full & ~(same | more)), more & same
+        found.append(n)
+    return found
+
+
+def occurrences(passage: list[str], words: list[str]) -> list[tuple[int, int, int]]:
+    """Where the passage stands among the words with few enough differences:
+    their number, first word and end."""
+    most = int(MAX_DIFFERENCE * len(passage))
+    if not passage or len(passage) - sum(map(set(words).__contains__, passage)) > most:
+        return []
+    counts, found = differences(passage, words, True), []
+    for end, n in enumerate(counts, 1):
+        # the best place around, the first of equal ones
+        if n <= most and n < min(counts[max(0, end - 1 - most):end - 1], default=n + 1) and n <= min(counts[end:end + most], default=n):
+            back = differences(passage[::-1], words[max(0, end - len(passage) - n):end][::-1], False)
+            found.append((n, end - 1 - back.index(n), end))
+    return found
 
 
 class LicenseMatcher:
@@ -118,27 +150,38 @@ class LicenseMatcher:
             name: zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
                 "\n".join(passages).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for name, passages in templates.items()}
-        self.seen: dict[str, tuple[str | None, float, int]] = {}
+        self.seen: dict[str, list[tuple[str, float, int]]] = {}
 
-    def match(self, block: str) -> tuple[str | None, float, int]:
-        """License (or None), share of the size saved, and differing words."""
+    def match(self, block: str) -> list[tuple[str, float, int]]:
+        """Licenses in text order, each with the share of the size saved and
+        the number of differing words."""
         if block not in self.seen:
             if len(self.seen) > 10_000:
                 self.seen.clear()
             self.seen[block] = self._match(block)
         return self.seen[block]
 
-    def _match(self, block: str) -> tuple[str | None, float, int]:
-        data, words = block.encode(), words_of(block)
-        alone = len(self.plain.compress(data))
-        saved = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.given.items()),
-                       key=lambda x: (-x[0], x[1]))
-        best: tuple = (MAX_DIFFERENCE, 0.0, None, 0)
-        for reduction, name in saved[:COMPARED]:
-            for passage in self.words[name]:
-                n = word_differences(passage, words)
-                best = min(best, (n / max(1, len(passage)), -reduction, name, n), key=lambda x: (x[0], x[1]))
-        return best[2], -best[1], best[3]
+    def savings(self, block: str) -> dict[str, float]:
+        """The largest share of a piece's compressed size that each template saves."""
+        pieces = [block[at:at + PIECE].encode() for at in range(0, max(1, len(block) - OVERLAP), PIECE - OVERLAP)]
+        alone = [len(self.plain.compress(piece)) for piece in pieces]
+        return {name: max(1 - len(c.compress(piece)) / n for piece, n in zip(pieces, alone)) for name, c in self.given.items()}
+
+    def _match(self, block: str) -> list[tuple[str, float, int]]:
+        words = words_of(block)
+        found = [(n / len(passage), -saved, name, n, first, end)
+                 for name, saved in self.savings(block).items() if saved > 0
+                 for passage in self.words[name] for n, first, end in occurrences(passage, words)]
+        # Similar licenses match the same words: the closest wording has them.
+        chosen: list[tuple] = []
+        for own in sorted(found):
+            if all(min(own[5], x[5]) - max(own[4], x[4]) <= own[3] + x[3] for x in chosen):
+                chosen.append(own)
+        licenses: dict[str, tuple[str, float, int]] = {}
+        for _, saved, name, n, _, _ in sorted(chosen, key=lambda x: x[4]):
+            if name not in licenses or n < licenses[name][2]:
+                licenses[name] = (name, -saved, n)
+        return list(licenses.values())
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, text: str = "text",
@@ -161,10 +204,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
             counts, found = [], []
             for value in frame["text"]:
                 blocks = candidate_blocks(value) if isinstance(value, str) else []
-                rows = [(block, *matcher.match(block)) for block in blocks]
                 counts.append(len(blocks))
                 found.append([{"license": name, "block": block, "size_saved": saved, "n_differences": n}
-                              for block, name, saved, n in rows if name])
+                              for block in blocks for name, saved, n in matcher.match(block)])
             yield pd.DataFrame({"id": frame["id"], "n_blocks": counts, "licenses": found})
 
     narrow = docs.select(docs[id_column].cast("long").alias("id"),

@@ -282,3 +282,13 @@ def test_wrapped_license_texts_and_adjacent_notices_are_all_found():
                "This work is licensed under the GNU General Public License, version 2.", "Licensed under the ISC License."]
     assert found("\n".join(notices)) == found(" ".join(notices)) == ["MIT", "Apache-2.0", "CC-BY-SA-4.0", "GPL-2.0", "ISC"]
     assert found(" ".join([*made_up_words(5000, 1), notices[0], *made_up_words(5000, 2)])) == ["MIT"]
+
+
+def test_rare_languages_are_learned_however_many_there_are(spark):
+    rnd = random.Random(11)  # made up languages, each with words of its own
+    words = {f"l{k}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(12)] for k in range(70)}
+    rows = [(" ".join(own * 2), lang) for lang, own in words.items()]
+    rows += [(" ".join(rnd.choices(words["l0"], k=12)), "l0") for _ in range(2000)]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_documents=50)
+    asked = spark.createDataFrame([(k, " ".join(words[f"l{k}"][:6])) for k in range(70)], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify_language(asked, model).collect()} == {k: f"l{k}" for k in range(70)}

@@ -1,6 +1,7 @@
 """Language identification with bitmask n-gram filters.
 
-The filter is a Bloom filter whose slots hold a bit for each language. One
+The filter is a Bloom filter whose slots hold a bit for each language, in as
+many words as the languages need. One
 lookup of a character n-gram returns all languages that contain it. A text's
 n-grams vote with these bits; each language's count is corrected for the
 filter's known share of false positives, and the largest one decides.
@@ -22,11 +23,14 @@ from tickloom.sources.tables import read_table
 NGRAM = 4
 SLOTS = 1 << 21
 HASHES = 2
-MAX_LANGUAGES = 63
+#: Languages that share a mask word.
+WORD_LANGUAGES = 63
 #: An n-gram belongs to the languages in which it is at least this common,
 #: compared with the language where it is most common. Corpora contain
 #: passages in other languages; without this, every n-gram would be in all.
 LEAST_SHARE = 0.2
+#: Steps in which a share of the rows can be chosen.
+SHARES = 1 << 40
 
 
 @lru_cache(maxsize=1)
@@ -67,23 +71,26 @@ def slots(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 class LanguageFilter:
-    """The filter with its languages, most common first."""
+    """The filter with its languages, most common first, and a row of slots for
+    each mask word."""
 
     def __init__(self, languages: list[str], words: np.ndarray):
         self.languages, self.words = languages, words
-        bits = [(words >> np.uint64(k)) & np.uint64(1) for k in range(len(languages))]
-        self.false_positives = np.array([float(b.mean()) ** HASHES for b in bits])
+        self.false_positives = np.array([
+            float(((words[k // WORD_LANGUAGES] >> np.uint64(k % WORD_LANGUAGES)) & np.uint64(1)).mean()) ** HASHES
+            for k in range(len(languages))])
 
     def predict(self, chunk: Chunk) -> tuple[list[str], np.ndarray]:
         """The language of each text with its share of the corrected votes."""
         hashes, text, has_letter = ngram_hashes(chunk)
-        found = self.words[slots(hashes)[0]]
-        for s in slots(hashes)[1:]:
-            found &= self.words[s]
+        places = slots(hashes)
         total = np.bincount(text, minlength=chunk.n)
         votes = np.zeros((chunk.n, max(1, len(self.languages))))
         for k, wrong in enumerate(self.false_positives):
-            hits = np.bincount(text, weights=((found >> np.uint64(k)) & np.uint64(1)), minlength=chunk.n)
+            if k % WORD_LANGUAGES == 0:
+                word = self.words[k // WORD_LANGUAGES]
+                found = np.bitwise_and.reduce([word[s] for s in places])
+            hits = np.bincount(text, weights=((found >> np.uint64(k % WORD_LANGUAGES)) & np.uint64(1)), minlength=chunk.n)
             votes[:, k] = np.maximum(0, (hits - wrong * total) / max(1e-9, 1 - wrong))
         best = votes.argmax(axis=1)
         score = votes.max(axis=1) / np.maximum(votes.sum(axis=1), 1e-9)
@@ -92,22 +99,22 @@ class LanguageFilter:
         return names, np.where(known, np.minimum(score, 1.0), 0.0)
 
 
-def learn_languages(labelled: DataFrame, max_documents: int = 20_000) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, max_documents: int = 5_000) -> LanguageFilter:
     """Learn a filter from the columns ``text`` and ``lang``.
 
-    ``max_documents`` bounds the labelled rows that are used: if there are
-    more, rows are chosen by a hash of their text. The 63 most common
-    languages are learned. Null texts and languages are left out.
+    ``max_documents`` bounds the labelled rows that are used of each language:
+    if there are more, rows are chosen by a hash of their text. All languages
+    are learned, however rare. Null texts and languages are left out.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = sorted(((r["count"], r["lang"]) for r in rows.groupBy("lang").count()
-                     .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()), key=lambda x: (-x[0], x[1]))
+    counts = sorted(((r["count"], r["lang"]) for r in rows.groupBy("lang").count().collect()), key=lambda x: (-x[0], x[1]))
     languages = [lang for _, lang in counts]
-    share = min(1.0, max_documents / max(1, sum(n for n, _ in counts)))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    most = {lang: int(max_documents / n * SHARES) for n, lang in counts if n > max_documents}
+    if most:
+        limit = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])[F.col("lang")]
+        rows = rows.where(limit.isNull() | (F.pmod(F.xxhash64("text"), F.lit(SHARES)) < limit))
     number = {lang: k for k, lang in enumerate(languages)}
 
     def count(batches):
@@ -128,14 +135,14 @@ def learn_languages(labelled: DataFrame, max_documents: int = 20_000) -> Languag
     rate = F.col("n") / F.element_at(F.lit([float(totals.get(k, 1)) for k in range(len(languages))] or [1.0]), F.col("lang") + 1)
     by_gram = grams.withColumn("rate", rate).groupBy("gram").agg(
         F.max("rate").alias("most"), F.sum("n").alias("n"), F.collect_list(F.struct("lang", "rate")).alias("langs"))
-    mask = F.aggregate(
-        F.filter("langs", lambda x: x["rate"] >= LEAST_SHARE * F.col("most")), F.lit(0).cast("long"),
-        lambda acc, x: acc.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["lang"])))
+    common = F.filter("langs", lambda x: x["rate"] >= LEAST_SHARE * F.col("most"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("lang") % WORD_LANGUAGES)
     slot = F.array(*[F.pmod(F.shiftrightunsigned("gram", 21 * k), F.lit(SLOTS)) for k in range(HASHES)])
-    filled = (by_gram.where("n > 1").select(F.explode(slot).alias("slot"), mask.alias("mask"))
-              .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas())
-    words = np.zeros(SLOTS, np.uint64)
-    words[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    filled = (by_gram.where("n > 1").select("gram", F.explode(common["lang"]).alias("lang"))
+              .select(F.explode(slot).alias("slot"), F.floor(F.col("lang") / WORD_LANGUAGES).cast("int").alias("word"), bit.alias("mask"))
+              .groupBy("word", "slot").agg(F.bit_or("mask").alias("mask")).toPandas())
+    words = np.zeros((-(-len(languages) // WORD_LANGUAGES), SLOTS), np.uint64)
+    words[filled["word"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
     return LanguageFilter(languages, words)
 
 

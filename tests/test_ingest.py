@@ -212,6 +212,15 @@ def test_merged_csv_with_plain_timestamps_loads_typed(spark, scratch):
     assert (b["open"], b["high"], b["low"], b["close"]) == (None, None, None, 1.0)
 
 
+def test_merged_csv_binds_by_position_and_keeps_stock_names(spark, scratch):
+    path = os.path.join(scratch, "all_stocks.csv")
+    with open(path, "w") as f:
+        f.write("stock," + HEADER.replace("volume", "volumn") + "\n")
+        f.write('" A ""x"", B&C ",' + _line("2020-01-02 09:30:00", 10) + "\n")
+    row, = vendor_csv.read_merged_csv(spark, path).collect()
+    assert row["stock"] == ' A "x", B&C ' and row["volume"] is not None and row["volume"] == float(_line("", 10).split(",")[5])
+
+
 def test_ingest_jobs_refuse_an_existing_target(spark, sf_tiny, scratch):
     import pytest
     from pyspark.errors import AnalysisException

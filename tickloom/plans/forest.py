@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.timeutil import utc_literal
 from tickloom.operators.split import date_range_micros, micros_to_datetime, span_cut_micros
-from tickloom.plans.features import LABEL, feature_table, slot_names, store_feature_table
+from tickloom.plans.features import LABEL, SLOT_METADATA_KEY, feature_table, slot_names, store_feature_table
 from tickloom.plans.run_reports import fit_quality
 from tickloom.session import work_dir
 
@@ -108,7 +108,10 @@ def labelled(features: DataFrame) -> DataFrame:
 
 def run_pooled_forest(features: DataFrame, fraction: float = TRAIN_FRACTION, out_dir: str | None = None,
                       **overrides) -> dict:
-    """Cut, fit on train, score test once, and report the evaluation."""
+    """Cut, fit on train, score test once, and report the evaluation.
+
+    Without train or test rows the measures are null, and without train rows
+    there is no model and no importance."""
     spark = features.sparkSession
     out_dir = out_dir or work_dir(spark, "forest")
     rows = labelled(features)
@@ -116,10 +119,14 @@ def run_pooled_forest(features: DataFrame, fraction: float = TRAIN_FRACTION, out
     c = utc_literal(cut)
     train, test = rows.where(F.col("date") < c), rows.where(F.col("date") >= c)
     n_train, n_test = count_split(rows, cut)
-    model = fit_forest(train, n_train, **overrides)
-    result = evaluate(model, test, f"{out_dir}/predictions")
-    names = slot_names(features) or [f"f{i}" for i in range(len(model.featureImportances))]
-    imp = importances(model, names)
+    names, imp = slot_names(features), []
+    result = {"n": n_test, "r2": None, "rmse": None, "mae": None, "predictions": None}
+    model = fit_forest(train, n_train, **overrides) if n_train else None
+    if model:
+        names = names or [f"f{i}" for i in range(len(model.featureImportances))]
+        imp = importances(model, names)
+        if n_test:
+            result = evaluate(model, test, f"{out_dir}/predictions")
     spark.createDataFrame(imp, "slot int, feature string, importance double") \
         .write.mode("overwrite").parquet(f"{out_dir}/importances")
     result.update(split_date=cut, n_train=n_train, n_test=n_test, model=model,
@@ -155,19 +162,21 @@ def select_top(imp: list[tuple[int, str, float]], k: int = 10, places: int = 5)
     return kept[:k]
 
 
+def feature_subset(features: DataFrame, chosen: list[tuple[int, str, float]]) -> DataFrame:
+    """The feature table with only the ``chosen`` (slot, name, importance), in that order."""
+    values = F.array(*[F.col("features")[slot] for slot, _, _ in chosen]).cast("array<double>")
+    return features.select("stock", "date", LABEL, values.alias(
+        "features", metadata={SLOT_METADATA_KEY: [name for _, name, _ in chosen]}))
+
+
 def top_feature_refit(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Fit on all features, keep the k best, refit on those only, compare."""
     out_dir = work_dir(spark, "refit")
     features = store_feature_table(feature_table(spark, base_dir), f"{out_dir}/features")
     first = run_pooled_forest(features, out_dir=f"{out_dir}/all")
     chosen = select_top(first["importances"], k)
-    chosen_slots = [slot for slot, _, _ in chosen]
     chosen_names = [name for _, name, _ in chosen]
-    reduced = features.select(
-        "stock", "date", LABEL,
-        F.array(*[F.col("features")[s] for s in chosen_slots]).alias(
-            "features", metadata={"feature_slots": chosen_names}))
-    reduced = store_feature_table(reduced, f"{out_dir}/top_features")
+    reduced = store_feature_table(feature_subset(features, chosen), f"{out_dir}/top_features")
     second = run_pooled_forest(reduced, out_dir=f"{out_dir}/top")
     if second["model"].numFeatures != len(chosen_names):
         raise AssertionError("refit model does not use exactly the selected features")

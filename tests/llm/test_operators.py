@@ -292,3 +292,38 @@ def test_rare_languages_are_learned_however_many_there_are(spark):
     model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), max_documents=50)
     asked = spark.createDataFrame([(k, " ".join(words[f"l{k}"][:6])) for k in range(70)], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language.identify_language(asked, model).collect()} == {k: f"l{k}" for k in range(70)}
+
+
+@pytest.mark.parametrize("notice, expected", [
+    ("Licensed under CC BY 3.0.", []), ("Licensed under CC BY-ND 4.0.", []), ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Licensed under the Apache License, Version 1.1.", []), ("Licensed under the Apache License, v2.", ["Apache-2.0"]),
+    ("Licensed under the Example License.", []), ("Licensed under the BSD 2-Clause License.", ["BSD-2-Clause"]),
+    ("Not licensed under the MIT License.", []), ("This is no longer licensed under the MIT License.", []),
+    ("This work is licensed under the GNU General Public License, version 2.1.", []),
+    (licenses.TEMPLATES["BSD-2-Clause"][1], ["BSD-2-Clause"]),
+    (licenses.TEMPLATES["BSD-3-Clause"][1].replace("the copyright holder nor", "Example Ltd nor"), ["BSD-3-Clause"])])
+def test_names_and_versions_of_licenses_are_exact(notice, expected):
+    assert [name for name, *_ in licenses.LicenseMatcher(licenses.TEMPLATES).match(notice)] == expected
+
+
+def test_word_differences_equal_brute_force():
+    rnd = random.Random(12)
+    for _ in range(200):
+        passage, words = rnd.choices("abc", k=rnd.randrange(1, 8)), rnd.choices("abcd", k=rnd.randrange(1, 15))
+        row = [0] * (len(words) + 1)  # the passage may begin anywhere
+        for i, word in enumerate(passage, 1):
+            before, row = row, [i]
+            for j, other in enumerate(words, 1):
+                row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (word != other)))
+        assert licenses.differences(passage, words, True) == row[1:]
+
+
+def test_a_language_of_copies_is_learned(spark):
+    copies = ["el perro duerme debajo de la mesa grande"] * 2000
+    others = [" ".join(made_up_words(12, k)) for k in range(3000)]
+    rows = [(t, "es") for t in copies] + [(t, "xx") for t in others]
+    for seed in ("", " hoy", " ya"):  # whichever way the text's hash falls
+        learned = spark.createDataFrame([(t + seed if lang == "es" else t, lang) for t, lang in rows], "text string, lang string")
+        asked = spark.createDataFrame([(1, copies[0]), (2, others[0])], "doc_id long, text string")
+        found = language.identify_language(asked, language.learn_languages(learned, max_documents=100)).collect()
+        assert {r.doc_id: r.lang_pred for r in found} == {1: "es", 2: "xx"}

@@ -102,16 +102,16 @@ class LanguageFilter:
 def learn_languages(labelled: DataFrame, max_documents: int = 5_000) -> LanguageFilter:
     """Learn a filter from the columns ``text`` and ``lang``.
 
-    ``max_documents`` bounds the labelled rows that are used of each language:
-    if there are more, rows are chosen by a hash of their text. All languages
-    are learned, however rare. Null texts and languages are left out.
+    ``max_documents`` bounds the different texts that are used of each language:
+    if there are more, about so many are chosen by a hash. All languages are
+    learned, however rare, and also those that consist of copies of a few texts. Null texts and languages are left out.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = sorted(((r["count"], r["lang"]) for r in rows.groupBy("lang").count().collect()), key=lambda x: (-x[0], x[1]))
-    languages = [lang for _, lang in counts]
-    most = {lang: int(max_documents / n * SHARES) for n, lang in counts if n > max_documents}
+    counts = rows.groupBy("lang").agg(F.count("*").alias("n"), F.approx_count_distinct("text").alias("texts")).collect()
+    languages = [r["lang"] for r in sorted(counts, key=lambda r: (-r["n"], r["lang"]))]
+    most = {r["lang"]: int(max_documents / r["texts"] * SHARES) for r in counts if r["texts"] > max_documents}
     if most:
         limit = F.create_map(*[F.lit(x) for pair in most.items() for x in pair])[F.col("lang")]
         rows = rows.where(limit.isNull() | (F.pmod(F.xxhash64("text"), F.lit(SHARES)) < limit))

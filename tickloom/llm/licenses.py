@@ -4,7 +4,8 @@ A text that repeats a license's wording compresses better when the license is
 given to the compressor as a dictionary. Paragraphs of a document that mention
 licensing are compressed with each template in turn; all templates that save
 size are then compared with them word by word, and the differences confirm or
-reject them.
+reject them: some wording may differ, but never a license's name, its version or
+number of clauses, nor a word like "not".
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ from pyspark.sql import functions as F
 from tickloom.llm.shipping import ship_package
 from tickloom.sources.tables import read_table
 
-#: Usual notices and opening passages of common licenses.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+#: Usual notices and telling passages of common licenses.
 TEMPLATES = {
     "MIT": [
         "Released under the MIT License.",
@@ -56,9 +62,10 @@ TEMPLATES = {
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
+        _BSD_CONDITIONS + " Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written permission.",
     ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD_CONDITIONS],
     "ISC": [
         "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -78,6 +85,13 @@ PIECE, OVERLAP = 2_000, 800
 #: A template is confirmed if its words and the block's differ in at most this
 #: share of the template's words.
 MAX_DIFFERENCE = 0.2
+#: Words that tell licenses apart, or turn a notice into its opposite. They and numbers must be the same.
+TELLING = set("""
+    affero apache attribution bsd by cc commons creative gnu isc lesser mit mozilla nc nd noncommercial noderivatives noderivs sa
+    sharealike zero one two three four clause not no never without
+""".split())
+#: Words that deny the notice they precede.
+DENYING = {"not", "never", "longer", "cannot", "t"}
 
 
 def candidate_blocks(text: str) -> list[str]:
@@ -100,7 +114,12 @@ def candidate_blocks(text: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(r"\w+", text.lower())
+    """Lower-cased words; a version number is one word, and 2.0 is the same as 2."""
+    return [re.sub(r"(\.0)+$", "", word) for word in re.findall(r"\d+(?:\.\d+)*|[^\W\d]+", text.lower())]
+
+
+def telling_words(words: list[str]) -> list[str]:
+    return sorted(word for word in words if word in TELLING or word[0].isdigit())
 
 
 def differences(passage: list[str], words: list[str], anywhere: bool) -> list[int]:
@@ -128,7 +147,7 @@ def differences(passage: list[str], words: list[str], anywhere: bool) -> list[in
 def occurrences(passage: list[str], words: list[str]) -> list[tuple[int, int, int]]:
     """Where the passage stands among the words with few enough differences:
     their number, first word and end."""
-    most = int(MAX_DIFFERENCE * len(passage))
+    most, telling = int(MAX_DIFFERENCE * len(passage)), telling_words(passage)
     if not passage or len(passage) - sum(map(set(words).__contains__, passage)) > most:
         return []
     counts, found = differences(passage, words, True), []
@@ -136,7 +155,9 @@ def occurrences(passage: list[str], words: list[str]) -> list[tuple[int, int, in
         # the best place around, the first of equal ones
         if n <= most and n < min(counts[max(0, end - 1 - most):end - 1], default=n + 1) and n <= min(counts[end:end + most], default=n):
             back = differences(passage[::-1], words[max(0, end - len(passage) - n):end][::-1], False)
-            found.append((n, end - 1 - back.index(n), end))
+            first = end - 1 - back.index(n)
+            if telling_words(words[first:end]) == telling and not DENYING & set(words[max(0, first - 2):first]):
+                found.append((n, first, end))
     return found
 
 
@@ -169,10 +190,10 @@ class LicenseMatcher:
 
     def _match(self, block: str) -> list[tuple[str, float, int]]:
         words = words_of(block)
-        found = [(n / len(passage), -saved, name, n, first, end)
+        found = [(n - len(passage), -saved, name, n, first, end)
                  for name, saved in self.savings(block).items() if saved > 0
                  for passage in self.words[name] for n, first, end in occurrences(passage, words)]
-        # Similar licenses match the same words: the closest wording has them.
+        # Similar licenses match the same words: the one that explains most of them has them.
         chosen: list[tuple] = []
         for own in sorted(found):
             if all(min(own[5], x[5]) - max(own[4], x[4]) <= own[3] + x[3] for x in chosen):

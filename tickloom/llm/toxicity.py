@@ -12,6 +12,7 @@ windows of clean documents.
 
 from __future__ import annotations
 
+import io
 from functools import lru_cache
 
 import numpy as np
@@ -105,7 +106,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Train on the driver, from a bounded sample of labelled texts."""
+    """Train from a bounded sample of labelled texts."""
     chunks = list(text_chunks(pa.array(texts, pa.string())))
     if not chunks or len(set(labels.tolist())) < 2:  # nothing to tell apart
         share = float(labels.mean()) if len(labels) else 0.0
@@ -154,20 +155,34 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max_clean: int = 2_000) -> ToxicityModel:
-    """Train on labelled documents.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1_500, max_clean: int = 3_000) -> ToxicityModel:
+    """Train on labelled documents, in one task; only the weights reach the driver.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). ``max_toxic`` and
     ``max_clean`` bound the documents used of either kind, chosen by a hash of
     their id. Rows without an id or label are left out.
     """
+    ship_package(docs.sparkSession)
     ids = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = F.xxhash64("doc_id")
     chosen = ids.where("toxic = 1").orderBy(order).limit(max_toxic).union(ids.where("toxic = 0").orderBy(order).limit(max_clean))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id") \
-        .select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows]))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic")
+
+    def fit(batches):
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column(1).to_pylist()
+            toxic += batch.column(2).to_pylist()
+        if texts:
+            model, weights = train(texts, np.array(toxic)), io.BytesIO()
+            np.savez(weights, weights=model.weights, **{f"p_{name}": value for name, value in model.p.items()})
+            yield pa.RecordBatch.from_arrays([pa.array([weights.getvalue()])], ["model"])
+
+    found = rows.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(fit, "model binary").collect()
+    if not found:
+        return train([], np.zeros(0))
+    arrays = np.load(io.BytesIO(found[0]["model"]))
+    return ToxicityModel({name[2:]: arrays[name] for name in arrays.files if name != "weights"}, arrays["weights"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", id_column: str = "doc_id") -> DataFrame:

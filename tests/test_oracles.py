@@ -4,7 +4,7 @@ scale and on the odd copy of the tables (nulls, repeats, repeated keys)."""
 import pytest
 
 from tickloom.operators.bars import OHLCV_BARS_SQL
-from tickloom.plans import bar_comparisons, bar_reports, run_reports, tick_audits, tick_indicators
+from tickloom.plans import bar_comparisons, bar_reports, deliveries, run_reports, tick_audits, tick_indicators
 from tests.helpers import assert_frames_match, duckdb_on
 
 CASES = {
@@ -47,6 +47,8 @@ CASES = {
     "time_split": (bar_reports.bar_time_split, bar_reports.TIME_SPLIT_SQL),
     "feature_columns": (bar_reports.feature_column_list, bar_reports.FEATURE_COLUMNS_SQL),
     "bar_gaps": (bar_reports.bar_gaps, bar_reports.BAR_GAPS_SQL),
+    "bar_upsert": (deliveries.bar_upsert, deliveries.BAR_UPSERT_SQL),
+    "run_comparison": (run_reports.run_comparison, run_reports.RUN_COMPARISON_SQL),
     "vendor_vs_tick_bars": (bar_comparisons.vendor_vs_tick_bars, bar_comparisons.VENDOR_VS_TICK_BARS_SQL),
     "feature_importances": (run_reports.feature_importances, run_reports.FEATURE_IMPORTANCES_SQL),
     "rank_features": (run_reports.rank_features, run_reports.RANK_FEATURES_SQL),
@@ -68,7 +70,7 @@ def test_matches_duckdb_sql(spark, sf_small, name):
     assert_frames_match(job(spark, sf_small), duckdb_on(sf_small).execute(sql).df())
 
 
-ODD_CASES = ["bar_gaps", "vendor_vs_tick_bars", "ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx", "kama", "bar_quality_profile", "column_profile", "price_describe",
+ODD_CASES = ["bar_gaps", "vendor_vs_tick_bars", "bar_upsert", "run_comparison", "ohlcv_bars", "sma", "cci", "ema", "stoch_rsi", "adx", "kama", "bar_quality_profile", "column_profile", "price_describe",
              "bar_dedup", "bar_resample", "trend_series", "close_histogram", "regression_metrics",
              "error_histogram", "importance_report", "late_tick_audit", "tick_quality_profile"]
 

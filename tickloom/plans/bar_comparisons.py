@@ -80,9 +80,9 @@ def vendor_vs_tick_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 VENDOR_VS_TICK_BARS_SQL = f"""
 WITH t AS ({OHLCV_BARS_SQL}),
 v AS (
-    SELECT DISTINCT stock, date, CASE WHEN NOT isnan(open) THEN open END AS open, CASE WHEN NOT isnan(high) THEN high END AS high,
-           CASE WHEN NOT isnan(low) THEN low END AS low, CASE WHEN NOT isnan(close) THEN close END AS close,
-           CASE WHEN NOT isnan(volume) THEN volume END AS volume
+    SELECT DISTINCT stock, date, CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
+           CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close,
+           CASE WHEN isfinite(volume) THEN volume END AS volume
     FROM vendor_bars
 )
 SELECT coalesce(t.symbol, v.stock) AS symbol, coalesce(t.date, v.date) AS date,

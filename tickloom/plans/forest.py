@@ -188,9 +188,11 @@ def top_feature_refit(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
         rows, "model string, n_features int, features array<string>, r2 double, rmse double, mae double")
 
 
-def horizon_rows(features: DataFrame, h: int) -> DataFrame:
+def horizon_rows(features: DataFrame, h: int, ahead: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a unique (stock, date), labelled by the close h rows later.
 
+    Columns named in ``ahead`` are taken from there too, as ``next_<column>``.
+
     Both steps use one per-stock window in date order: a repeated date sits
     next to its twin, so comparing with the neighbours finds it, and the
     second window reuses the first one's partitioning and sort.
@@ -200,7 +202,7 @@ def horizon_rows(features: DataFrame, h: int) -> DataFrame:
              & (F.lead("date").over(w).isNull() | (F.lead("date").over(w) != F.col("date"))))
     unique = features.withColumn("_alone", alone).where("_alone").drop("_alone")
     return (unique.withColumn("label", F.lead(LABEL, h).over(w))
-            .withColumn("label_date", F.lead("date", h).over(w))
+            .withColumns({"label_date": F.lead("date", h).over(w), **{f"next_{c}": F.lead(c, h).over(w) for c in ahead}})
             .where(F.col("label").isNotNull()))
 
 

@@ -163,3 +163,27 @@ def horizon_decay(spark: SparkSession, base_dir: str, horizons=(1, 5, 15, 60), o
         result.append((h, n_train, n_test, r["r2"], r["rmse"], r["mae"], naive))
     return spark.createDataFrame(result, "horizon int, n_train bigint, n_test bigint, r2 double, rmse double, mae double, "
                                          "naive_rmse double")
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What holding each stock only when the forest expects a higher next close would have earned.
+
+    A step from one bar to the next counts if both closes lie within their bars' range; others
+    were never traded. Predictions of all test rows are stored in ``out_dir/predictions``."""
+    out_dir = out_dir or work_dir(spark, "backtest")
+    features = feature_table(spark, base_dir)
+    slot = {name: F.get("features", F.lit(i)) for i, name in enumerate(slot_names(features))}
+    ranged = features.withColumns({"low": slot["low"], "high": slot["high"]})
+    rows = store_feature_table(horizon_rows(ranged, 1, ahead=("low", "high")), f"{out_dir}/rows")
+    cut = utc_literal(span_cut(rows, TRAIN_FRACTION)[2])
+    train, test = rows.where(F.col("label_date") < cut), rows.where(F.col("date") >= cut)
+    n_train = train.count()
+    scored = score(fit_forest(train, n_train), test) if n_train else test.withColumn("prediction", F.lit(None).cast("double"))
+    kept = ["stock", "date", "close", "prediction", "label", "low", "high", "next_low", "next_high"]
+    stored = store_feature_table(scored.select(*kept), f"{out_dir}/predictions")
+    gain, held = F.col("label") - F.col("close"), F.col("prediction") > F.col("close")
+    money = lambda x: F.round(F.sum(x), 4)
+    steps = stored.where("close between low and high and label between next_low and next_high").groupBy("stock").agg(
+        F.count("*").alias("n_steps"), F.count_if(held).alias("n_held"), money(F.when(held, gain).otherwise(0.0)).alias("profit"),
+        money(gain).alias("hold_profit"))
+    return steps if n_train else steps.withColumns({"n_held": F.lit(None).cast("bigint"), "profit": F.lit(None).cast("double")})

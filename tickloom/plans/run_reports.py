@@ -111,6 +111,36 @@ def regression_metrics_by_stock(spark: SparkSession, base_dir: str) -> DataFrame
     return fit_quality(usable_forecasts(forecasts(spark, base_dir)), ["run_id", "stock"])
 
 
+def run_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair of runs on the bars that both scored: mean errors, and who was closer how often.
+
+    A bar is a stock, date and close. A run that predicted it more than once counts with the mean of its
+    different predictions. A bar's runs meet in one row, so pairs cost no join."""
+    bar = ["stock", "date", "close"]
+    told = F.array_sort(F.collect_set("prediction"))
+    mean = F.aggregate(told, F.lit(0.0), lambda total, x: total + x) / F.size(told)
+    errors = usable_forecasts(forecasts(spark, base_dir)).groupBy("run_id", *bar).agg(mean.alias("told")) \
+        .select("run_id", *bar, F.abs(F.col("close") - F.col("told")).alias("error"))
+    runs = errors.groupBy(*bar).agg(F.collect_list(F.struct("run_id", "error")).alias("runs")).select("runs", F.explode("runs").alias("a"))
+    pairs = runs.select("a", F.explode(F.filter("runs", lambda b: b["run_id"] > F.col("a.run_id"))).alias("b"))
+    return pairs.groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b")).agg(
+        F.count("*").alias("n_bars"), F.avg("a.error").alias("mae_a"), F.avg("b.error").alias("mae_b"),
+        F.count_if(F.col("a.error") < F.col("b.error")).alias("a_closer"), F.count_if(F.col("b.error") < F.col("a.error")).alias("b_closer"))
+
+
+RUN_COMPARISON_SQL = """
+WITH e AS (
+    SELECT run_id, stock, date, close, abs(close - avg(DISTINCT prediction)) AS error
+    FROM forecasts WHERE isfinite(close) AND isfinite(prediction)
+    GROUP BY run_id, stock, date, close
+)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS n_bars, avg(a.error) AS mae_a, avg(b.error) AS mae_b,
+       count(*) FILTER (a.error < b.error) AS a_closer, count(*) FILTER (b.error < a.error) AS b_closer
+FROM e a JOIN e b ON a.stock = b.stock AND a.date = b.date AND a.close = b.close AND a.run_id < b.run_id
+GROUP BY ALL
+"""
+
+
 def error_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Auto-binned histogram of absolute forecast errors per run."""
     fc = forecasts(spark, base_dir).where(F.col("close").isNotNull() & F.col("prediction").isNotNull())

@@ -141,6 +141,51 @@ def test_longest_url_rule_wins(spark):
     assert got[1].verdict == "block" and got[1].host == "example.org" and got[1].path == "/en/12" and got[8].host == ""
 
 
+def test_page_verdicts_equal_brute_force(spark):
+    rnd = random.Random(8)
+    hosts = ["a.org", "b.a.org", "c.b.a.org", "ba.org", "org", "x.net", "A.org", ""]
+    paths = ["", "/", "/e", "/en", "/en/1", "/es/", "/en/12", "//"]
+    urls_ = [f"{rnd.choice(['http', 'ftp', ''])}://{rnd.choice(hosts)}{rnd.choice(paths)}{rnd.choice(['', '?/en', '#x'])}" for _ in range(400)]
+    urls_ += [None, "", "a.org/en", "http://", "http://a.org/" + "é" * 300_000, urls_[0], urls_[0]]
+    listed = [("block", "a.org", "/en"), ("allow", "b.a.org", "/en/1"), ("block", "org", "/"), ("allow", "net", ""), ("allow", "a.org", "/en"),
+              ("block", None, "/"), ("block", "x.net", None)]
+
+    def judge(url):
+        after = (url or "").partition("://")[2]
+        host = re.match("[^/?#]*", after)[0]
+        path = re.match("[^?#]*", after[len(host):])[0]
+        host = host.lower()
+        fits = [(len(h + p), len(h), h + p, v) for v, h, p in listed if h and p is not None and host
+                and ("." + host).endswith("." + h) and path.startswith(p)]
+        return (host, path, *(max(fits)[2:] if fits else (None, "allow")))
+
+    pages = spark.createDataFrame([(i, u, "made up", "x") for i, u in enumerate(urls_)], "page_id long, url string, host string, keys string")
+    rules = spark.createDataFrame(listed, "verdict string, host string, path string")
+    for some in (rules, rules.limit(0)):
+        got = {r.page_id: tuple(r)[1:] for r in urls.filter_pages(pages, some).collect()}
+        assert len(got) == len(urls_)
+        if some is rules:
+            assert got == {i: judge(u) for i, u in enumerate(urls_)}
+        else:
+            assert {v[2:] for v in got.values()} == {(None, "allow")}
+    assert urls.filter_pages(pages.limit(0), rules).count() == 0
+
+
+def test_columns_with_clashing_names_survive_the_removal_of_repeats(spark):
+    passage = " ".join(made_up_words(80, 5))
+    rows = spark.createDataFrame([(1, passage, "a", 5, 7), (2, passage + " end", None, 6, 8)], "_ long, text string, key string, repeats int, none int")
+    got = repeats.remove_repeats(rows, facts="cut").orderBy("_").collect()
+    assert [(r["_"], r.text, r.key, r.repeats, r.none) for r in got] == [(1, "", "a", 5, 7), (2, " end", None, 6, 8)]
+    assert repeats.remove_repeats(rows).columns == ["_", "text", "key", "none", "repeats"]
+
+
+def test_rows_without_an_id_have_no_component(spark):
+    passage = " ".join(made_up_words(80, 5))
+    rows = spark.createDataFrame([(None, passage), (3, passage), (4, passage)], "doc_id long, text string")
+    got = near_duplicates.group_near_duplicates(rows).collect()
+    assert {r.doc_id: (r.component_id, r.kept) for r in got} == {None: (None, True), 3: (3, True), 4: (3, False)}
+
+
 def test_license_wording_decides(docs):
     match = licenses.LicenseMatcher(licenses.TEMPLATES).match
     assert match("This work is licensed under the GNU General Public License, version 2.")[0][0] == "GPL-2.0"

@@ -214,7 +214,7 @@ def group_near_duplicates(docs: DataFrame, percent: float = 85, text: str = "tex
         .union(chains.select("root", "root").distinct()) \
         .join(heads.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
     roots = connected_components(confirmed_links(rows, members, percent))
-    component = F.coalesce("root", "class", "id")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("root", "class", "id"))
     return (signed.join(classes, same_set, "left").join(roots, F.col("class") == F.col("node"), "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))

@@ -3,15 +3,16 @@
 A listed entry names a host and the start of a path, and holds for the host's
 subdomains too. A page can therefore only match keys made from its own URL:
 each parent domain joined with the first characters of its path, for the path
-lengths that occur in the list. A blocked Bloom filter of the listed keys
-drops the keys that are surely not listed; an exact hash join with the list
-then removes the filter's false positives.
+lengths that occur in the list. A blocked Bloom filter of the listed keys is
+asked while pages are read, so pages that are surely not listed get their
+verdict at once. Only possible hits are shuffled; an exact hash join with the
+list then removes the filter's false positives.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,59 +70,71 @@ def bloom_filter(keys: DataFrame, n_blocks: int) -> np.ndarray:
     return words
 
 
-def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Judge distinct URLs by the longest listed entry that fits.
+def listed_keys(rules: DataFrame) -> DataFrame:
+    """The key, name, part lengths and verdict of each different rule.
 
-    ``urls`` has ``host`` and ``path``; ``rules`` has ``verdict``, ``host``
-    and ``path``. Returns the distinct pairs that a rule fits, with ``rule``
-    and ``verdict``. Of rules of equal length, the one with the longer host
-    wins, then the first by name; "block" wins among repeats of one rule.
-    Rules with a null part fit nothing.
+    Rules with a null part are left out; "block" wins among repeats of one rule.
     """
-    spark = urls.sparkSession
-    listed = (rules.where("host is not null and path is not null and verdict is not null")
-              .select(F.concat("host", "path").alias("rule"), F.concat_ws("\n", "host", "path").alias("key"),
-                      F.length("host").alias("host_length"), F.length("path").alias("path_length"), "verdict")
-              .groupBy("rule", "key", "host_length", "path_length").agg(F.max("verdict").alias("verdict")))
+    return (rules.where("host is not null and path is not null and verdict is not null")
+            .select(F.concat("host", "path").alias("rule"), F.concat_ws("\n", "host", "path").alias("key"),
+                    F.length("host").alias("host_length"), F.length("path").alias("path_length"), "verdict")
+            .groupBy("rule", "key", "host_length", "path_length").agg(F.max("verdict").alias("verdict")))
+
+
+def with_possible_keys(parts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``keys``: each row's keys that the filter of ``listed`` lets pass."""
+    spark = parts.sparkSession
     size = listed.agg(F.count("*").alias("n"), F.collect_set("path_length").alias("lengths")).first()
     n_blocks = 1 << max(6, min(MAX_BLOCKS.bit_length() - 1, int(max(size["n"], 1) // 4).bit_length()))
     ship_package(spark)
     words = spark.sparkContext.broadcast(bloom_filter(listed, n_blocks))
 
-    @F.pandas_udf("boolean")
-    def maybe_listed(hashes: pd.Series) -> pd.Series:
-        blocks, mask = block_and_mask(hashes.to_numpy(), len(words.value))
-        return pd.Series((words.value[blocks] & mask) == mask)
+    names = [*parts.columns, "keys"]
+
+    def pass_filter(batches):
+        for batch in batches:
+            *others, keys, hashes = batch.columns
+            blocks, mask = block_and_mask(hashes.flatten().to_numpy(zero_copy_only=False), len(words.value))
+            maybe = (words.value[blocks] & mask) == mask
+            ends = np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))
+            left = np.append(0, np.cumsum(maybe))[np.append(0, ends)]
+            passed = pa.ListArray.from_arrays(pa.array(left, pa.int32()), keys.flatten().filter(pa.array(maybe)))
+            yield pa.RecordBatch.from_arrays([*others, passed], names)
 
     labels = F.split("host", r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     lengths = F.filter(F.lit(sorted(size["lengths"]) or [0]), lambda n: n <= F.length("path"))
-    candidates = (urls.select("host", "path").where("host != ''").distinct()
-                  .withColumn("domain", F.explode(domains))
-                  .withColumn("n", F.explode(lengths))
-                  .select("host", "path", F.concat_ws("\n", "domain", F.expr("substring(path, 1, n)")).alias("key"))
-                  .withColumn("hash", F.xxhash64("key")))
-    hits = candidates.where(maybe_listed("hash")).join(listed, "key")
-    best = F.max(F.struct(F.col("host_length") + F.col("path_length"), "host_length", "rule", "verdict")).alias("best")
-    return hits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
+    keys = F.flatten(F.transform(domains, lambda domain: F.transform(
+        lengths, lambda n: F.concat_ws("\n", domain, F.substring("path", F.lit(1), n)))))
+    rows = parts.withColumn("keys", F.when(F.col("host") != "", keys).otherwise(F.array().cast("array<string>")))
+    return rows.withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key))).mapInArrow(pass_filter, rows.schema)
 
 
 def filter_pages(pages: DataFrame, rules: DataFrame, default: str = "allow",
                  url: str = "url", id_column: str = "page_id") -> DataFrame:
-    """Judge every page by its URL.
+    """Judge every page by the longest listed rule that fits its URL.
 
-    Returns one row per input row: the id column, ``host``, ``path``,
-    ``rule`` (null if none fits) and ``verdict`` (``default`` if none fits).
+    ``rules`` has ``verdict``, ``host`` and ``path``. Returns one row per input
+    row, repeated ones included: the id column, ``host``, ``path``, ``rule``
+    (null if none fits) and ``verdict`` (``default`` if none fits). Of rules of
+    equal length, the one with the longer host wins; "block" wins among repeats
+    of one rule. Rules with a null part fit nothing.
     Null URLs and those without ``://`` have an empty host and path and get
-    the default.
+    the default. Other columns of ``pages`` play no part.
     """
     host, path = url_parts(pages[url])
-    parts = pages.select(pages[id_column].alias("id"), host.alias("host"), path.alias("path"))
-    judged = judge_urls(parts, rules)
-    return (parts.join(judged, ["host", "path"], "left")
-            .select(F.col("id").alias(id_column), "host", "path", "rule",
-                    F.coalesce("verdict", F.lit(default)).alias("verdict")))
+    listed = listed_keys(rules)
+    parts = with_possible_keys(pages.select(pages[id_column].alias("id"), host.alias("host"), path.alias("path")), listed)
+    possible = parts.where(F.size("keys") > 0)
+    best = F.max(F.struct(F.col("host_length") + F.col("path_length"), "host_length", "rule", "verdict")).alias("best")
+    judged = (possible.select("host", "path", "keys").distinct().select("host", "path", F.explode("keys").alias("key"))
+              .join(listed, "key").groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict"))
+    verdicts = possible.drop("keys").join(judged, ["host", "path"], "left").select("id", "host", "path", "rule", "verdict")
+    unlisted = parts.where(F.size("keys") == 0) \
+        .select("id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict"))
+    return verdicts.union(unlisted).select(
+        F.col("id").alias(id_column), "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,45 +21,57 @@ from tickloom.sources.tables import read_table
 NEAR_PERCENT = 80
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, a hash of the whole row.
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a hash of the whole row, and tell its column's name.
 
     Ids can be missing or shared by different texts. Rows with one key are equal
     in every column, so a verdict on one of them holds for all.
     """
-    return docs.withColumn("row_key", F.xxhash64(*docs.columns, *[docs[c].isNull() for c in docs.columns]))
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.xxhash64(*docs.columns, *[docs[c].isNull() for c in docs.columns])), key
 
 
-def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+def without(rows: DataFrame, rejected: DataFrame, key: str) -> DataFrame:
     """Rows whose key isn't among ``rejected``, without the key."""
-    return rows.join(rejected.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
+    return rows.join(rejected.select(key).distinct(), key, "left_anti").drop(key)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or are outliers of their group."""
-    rows = with_row_key(docs)
-    return without(rows, judge_quality(rows, id_column="row_key").where("not kept"))
+    """Drop documents that fail the base rules or are outliers of their group.
+
+    Null and empty texts fail the base rules."""
+    rows, key = with_row_key(docs)
+    return without(rows, judge_quality(rows, id_column=key).where("not kept"), key)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the network, trained on the stored labels, finds toxic."""
-    rows = with_row_key(docs)
-    return without(rows, score_toxicity(rows, trained_model(spark, base_dir), id_column="row_key").where("predicted = 1"))
+    rows, key = with_row_key(docs)
+    scored = score_toxicity(rows, trained_model(spark, base_dir), id_column=key)
+    return without(rows, scored.where("predicted = 1"), key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the
     smallest id if any has one, and one of rows that are equal throughout."""
-    rows = with_row_key(docs)
-    groups = group_near_duplicates(rows, NEAR_PERCENT, id_column="row_key").select("row_key", "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
+    rows, key = with_row_key(docs)
+    groups = group_near_duplicates(rows, NEAR_PERCENT, id_column=key).select(key, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first)
+    return rows.join(kept.select(f"first.{key}"), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur elsewhere in what is left."""
-    left = remove_repeats(docs).drop("repeats")
+    left = remove_repeats(docs, facts=free_name(docs, "repeats"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -60,6 +60,21 @@ def test_encoding_equals_the_tokenizers_library(spark, texts):
         assert own.decode(expected) == reference.decode(expected, skip_special_tokens=False) == text
 
 
+def test_encoding_is_the_same_when_little_is_remembered(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    automaton = bpe.build_automaton.__wrapped__(bpe.read_vocabulary(path))
+    text = " ".join(made_up_words(3000, 9)) + "," + "-".join(made_up_words(500, 10))
+    expected = automaton.encode(text)
+    monkeypatch.setattr(bpe, "SLICE", 50)
+    monkeypatch.setattr(bpe, "MAX_BYTES", 20_000)
+    automaton.words.clear()
+    automaton.stretches.clear()
+    for _ in range(2):
+        assert automaton.encode(text) == expected
+    assert automaton.decode(expected) == text
+    assert len(automaton.words) < 100 and len(automaton.stretches) < 200
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = []
     for text in texts:

@@ -43,8 +43,13 @@ WORD_PATTERN = (
 NEVER = 1 << 60
 SPACE_RUN = re.compile(r" (?:\s|\Z)")
 SPACE_AHEAD = re.compile(r" (?=\S)")
-#: Encodings that one worker remembers; beyond it the memory starts anew.
-MAX_REMEMBERED = 500_000
+#: Memory for remembered words and transitions, and for stretches, in one worker;
+#: beyond it, it starts anew. Entries and their characters count with about what they take.
+MAX_BYTES = 160 << 20
+ENTRY_BYTES = 200
+CHARACTER_BYTES = 12
+#: Stretches of a text that are looked up at once.
+SLICE = 10_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -92,6 +97,17 @@ class TokenizationAutomaton:
         for start, sizes in longer.items():
             if len(start) == 4:
                 self.sizes[start] = tuple(sorted(sizes, reverse=True)) + self._short_sizes(start[:3])
+        self.fixed_sizes = dict(self.sizes)
+        self.word_bytes = self.stretch_bytes = 0
+
+    def make_room(self) -> None:
+        """Forget words and what was worked out for them once that takes too much memory."""
+        entries = len(self.words) + len(self.arcs) + len(self.sizes) - len(self.fixed_sizes)
+        if self.word_bytes + ENTRY_BYTES * entries > MAX_BYTES:
+            self.words.clear()
+            self.arcs.clear()
+            self.sizes = dict(self.fixed_sizes)
+            self.word_bytes = 0
 
     def _short_sizes(self, start: bytes) -> tuple[int, ...]:
         return tuple(n for n in range(len(start), 0, -1) if start[:n] in self.token)
@@ -163,20 +179,26 @@ class TokenizationAutomaton:
         first, *rest = SPACE_AHEAD.split(text) if SPACE_RUN.search(text) else text.split(" ")
         out.extend(self._encode_stretch(first))
         known = self.stretches
-        for stretch in set(rest).difference(known):
-            known[stretch] = self._encode_stretch(" " + stretch)
-        out.extend(chain.from_iterable(map(known.__getitem__, rest)))
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
+        for at in range(0, len(rest), SLICE):
+            part = rest[at:at + SLICE]
+            for stretch in set(part).difference(known):
+                known[stretch] = self._encode_stretch(" " + stretch)
+                self.stretch_bytes += CHARACTER_BYTES * len(stretch)
+            out.extend(chain.from_iterable(map(known.__getitem__, part)))
+            if self.stretch_bytes + ENTRY_BYTES * len(known) > MAX_BYTES:
+                known.clear()
+                self.stretch_bytes = 0
 
     def _encode_stretch(self, text: str) -> tuple[int, ...]:
-        found, known = self.split.findall(text), self.words
+        found, known, out = self.split.findall(text), self.words, []
         for word in found:
-            if word not in known:
-                if len(known) > MAX_REMEMBERED:
-                    known.clear()
-                known[word] = self.encode_word(word.encode())
-        return known[found[0]] if len(found) == 1 else tuple(chain.from_iterable([known[w] for w in found]))
+            ids = known.get(word)
+            if ids is None:
+                self.make_room()
+                ids = known[word] = self.encode_word(word.encode())
+                self.word_bytes += CHARACTER_BYTES * len(word)
+            out.append(ids)
+        return out[0] if len(out) == 1 else tuple(chain.from_iterable(out))
 
     def decode(self, ids: list[int]) -> str:
         """The text that a path's labels spell; broken UTF-8 gives U+FFFD."""

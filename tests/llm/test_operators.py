@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, language, licenses, near_duplicates, neighbours, packing, quality, repeats, toxicity, urls
+from tickloom.llm import bpe, language, licenses, near_duplicates, neighbours, packing, quality, repeats, text, toxicity, urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ka lo mi ren tas vu por el ni sha dor que".split()
@@ -75,6 +75,13 @@ def test_encoding_is_the_same_when_little_is_remembered(monkeypatch):
     assert len(automaton.words) < 100 and len(automaton.stretches) < 200
 
 
+def test_words_of_long_texts_hash_the_same_in_pieces(monkeypatch):
+    data = np.frombuffer(" ".join(made_up_words(2000, 11)).encode(), np.uint8)
+    starts, ends, _ = text.word_spans(text.Chunk(0, 1, data, np.array([0, len(data)])))
+    monkeypatch.setattr(text, "CHUNK_BYTES", 100)
+    assert (text.hash_ranges(data, starts, ends) == text.RangeHasher(data)(starts, ends)).all()
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = []
     for text in texts:

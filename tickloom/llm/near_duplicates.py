@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.shipping import ship_package
-from tickloom.llm.text import Chunk, RangeHasher, mix, text_chunks, word_spans
+from tickloom.llm.text import Chunk, hash_ranges, mix, text_chunks, word_spans
 from tickloom.llm.transfer import deal_blocks
 from tickloom.session import work_dir
 from tickloom.sources.tables import read_table
@@ -38,7 +38,7 @@ MOST_SHINGLES = 4_000_000
 def shingle_sets(chunk: Chunk):
     """Each text's distinct shingles, as sorted 64-bit hashes."""
     starts, ends, first = word_spans(chunk)
-    words = RangeHasher(chunk.data, fold_case=True)(starts, ends)
+    words = hash_ranges(chunk.data, starts, ends, fold_case=True)
     rolled = np.zeros(max(0, len(words) - SHINGLE_WORDS + 1), np.uint64)
     for k in range(SHINGLE_WORDS):
         rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + words[k:k + len(rolled)]

@@ -111,6 +111,20 @@ class RangeHasher:
         return mix(self.raw(starts, ends) + length * np.uint64(0xA0761D6478BD642F))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hashes of ranges in ascending order, as ``RangeHasher`` gives them.
+
+    Long texts are taken in pieces, so memory doesn't grow by several numbers a byte."""
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + CHUNK_BYTES, "right")))
+        hasher = RangeHasher(data[begin:ends[last - 1]], fold_case)
+        hashes[first:last] = hasher(starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes
+
+
 def word_spans(chunk: Chunk, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of words (runs without white space, or without the
     bytes that ``breaks`` marks), and for each text the index of its first

@@ -12,6 +12,9 @@ import json
 import math
 from itertools import pairwise
 
+import numpy as np
+
+from tickloom.functions.frames import frame_indicators
 from tickloom.functions.recurrences import FLAT_RSI_TOLERANCE
 
 #: Bars that indicators over fixed windows and the cycle's trendline look back on.
@@ -51,12 +54,25 @@ class LiveIndicators:
 
     def add(self, high: float, low: float, close: float) -> dict[str, float] | None:
         """Take a bar; all indicators of it, or None while some still warm up."""
-        self.seen += 1
-        for kept, value in ((self.high, high), (self.low, low), (self.close, close)):
-            kept.append(value)
-            del kept[:-KEPT]
-        values = self._recurrences() | self._cycle()
-        return values | self._windows() if self.seen >= FIRST_COMPLETE else None
+        values = self.add_all([high], [low], [close])
+        return {name: x[0] for name, x in values.items()} if self.seen >= FIRST_COMPLETE else None
+
+    def add_all(self, high: list[float], low: list[float], close: list[float]) -> dict[str, np.ndarray]:
+        """Take several bars, oldest first; all indicators of those from which on none warms up."""
+        sides = [np.array(kept + new, dtype=float) for kept, new in ((self.high, high), (self.low, low), (self.close, close))]
+        carried = []
+        for bar in zip(high, low, close):
+            self.seen += 1
+            for kept, value in zip((self.high, self.low, self.close), bar):
+                kept.append(value)
+                del kept[:-KEPT]
+            values = self._recurrences() | self._cycle()
+            if self.seen >= FIRST_COMPLETE:
+                carried.append(list(values.values()))
+        if not carried:
+            return {}
+        windows = {name: x[-len(carried):] for name, x in frame_indicators(*sides).items()}
+        return windows | dict(zip(values, np.array(carried, dtype=float).T))
 
     def _mean(self, name: str, x: float | None, n: int, step: float) -> float | None:
         """A mean that starts with the first ``n`` inputs and then moves by ``step``."""
@@ -96,8 +112,7 @@ class LiveIndicators:
             gain, loss = self._wilder(f"gain{n}", max(change, 0.0), n), self._wilder(f"loss{n}", max(-change, 0.0), n)
             out[f"rsi{n}"] = None if gain is None else 100 * ratio(gain, gain + loss)
         out |= self._stochastic_rsi(out["rsi14"])
-        out["trange"] = max(h[-1], c[-2]) - min(lo[-1], c[-2])
-        out["atr"] = self._wilder("atr", out["trange"], 14)
+        out["atr"] = self._wilder("atr", max(h[-1], c[-2]) - min(lo[-1], c[-2]), 14)
         up, down = h[-1] - h[-2], lo[-2] - lo[-1]
         plus, minus = up if up > down and up > 0 else 0.0, down if down > up and down > 0 else 0.0
         for n in (5, 10, 20):
@@ -166,45 +181,3 @@ class LiveIndicators:
         push("trend", mean(c[-max(1, int(smooth + 0.5)):]))
         trend = state["trend"]
         return {"ht_dcperiod": smooth, "ht_trendline": (4 * trend[3] + 3 * trend[2] + 2 * trend[1] + trend[0]) / 10}
-
-    def _windows(self) -> dict[str, float]:
-        """Indicators over the last bars; asked for only once there are enough."""
-        h, lo, c = self.high, self.low, self.close
-        out = {f"sma{n}": mean(c[-n:]) for n in (5, 10, 15, 20)}
-        typical = [(a + b + d) / 3 for a, b, d in zip(h[-15:], lo[-15:], c[-15:])]
-        out["typprice"] = typical[-1]
-        middle = out["sma20"]
-        spread = 0.0 if max(c[-20:]) == min(c[-20:]) else math.sqrt(mean([(x - middle) ** 2 for x in c[-20:]]))
-        out |= {"upperband": middle + 2 * spread, "middleband": middle, "lowerband": middle - 2 * spread}
-        for n in (5, 10, 20):
-            inner = math.ceil(n / 2)
-            out[f"trima{n}"] = mean([mean(c[len(c) - k - inner:len(c) - k]) for k in range(n // 2 + 1)])
-        out["apo"] = mean(c[-12:]) - mean(c[-26:])
-        out["pro"] = 100 * ratio(out["apo"], mean(c[-26:]))
-        for n in (5, 10, 15):
-            own, level = typical[-n:], mean(typical[-n:])
-            off = 0.0 if max(own) == min(own) else mean([abs(x - level) for x in own])
-            out[f"cci{n}"] = ratio(own[-1] - level, 0.015 * off)
-        out |= {f"mom{n}": c[-1] - c[-1 - n] for n in (10, 15, 20)}
-        out |= {f"roc{n}": 100 * ratio(c[-1] - c[-1 - n], c[-1 - n]) for n in (5, 10, 20)}
-
-        def place(bars: int, back: int) -> float:
-            """Where a close lies in the range of its last bars, in percent."""
-            end = len(c) - back
-            most, least = max(h[end - bars:end]), min(lo[end - bars:end])
-            return 100 * ratio(c[end - 1] - least, most - least)
-
-        fast = [place(5, back) for back in range(5)]
-        slow = [mean(fast[back:back + 3]) for back in range(3)]
-        out |= {"fastk": fast[0], "fastd": slow[0], "slowk": slow[0], "slowd": mean(slow)}
-        most, least = max(h[-14:]), min(lo[-14:])
-        out["willr"] = -100 * ratio(most - c[-1], most - least)
-        steps = list(zip(h[-28:], lo[-28:], c[-28:], c[-29:-1]))
-        bought = [now - min(low, before) for _, low, now, before in steps]
-        ranges = [max(high, before) - min(low, before) for high, low, _, before in steps]
-        a, b, d = (ratio(sum(bought[-n:]), sum(ranges[-n:])) for n in (7, 14, 28))
-        out["ultosc"] = 100 * (4 * a + 2 * b + d) / 7
-        x, y = ([ratio(now, before) - 1 if before else 0.0 for before, now in pairwise(side[-6:])] for side in (h, lo))
-        flat = max(x) == min(x)
-        out["beta"] = 0.0 if flat else ratio(sum((i - mean(x)) * (j - mean(y)) for i, j in zip(x, y)), sum((i - mean(x)) ** 2 for i in x))
-        return out

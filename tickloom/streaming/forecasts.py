@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -52,15 +53,13 @@ def _carry_forward(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
     """One ticker's new bars with their features, oldest first; warm-up bars only move the state."""
     bars = pd.concat(batches).sort_values("date")
     indicators = LiveIndicators(state.get[0] if state.exists else None)
-    dates, closes, features = [], [], []
-    for date, first, high, low, close, volume in bars[["date", "open", "high", "low", "close", "volume"]].itertuples(index=False):
-        values = indicators.add(high, low, close)
-        if values is not None and not pd.isna(volume):
-            dates.append(date)
-            closes.append(close)
-            features.append([first, high, low, volume, *(values[c] for c in INDICATOR_COLUMNS)])
+    values = indicators.add_all(*(bars[side].tolist() for side in ("high", "low", "close")))
     state.update((indicators.state(),))
-    yield pd.DataFrame({"symbol": key[0], "date": pd.Series(dates, dtype=bars["date"].dtype), "close": closes, "features": features})
+    complete = bars.tail(len(values["sar"]) if values else 0)
+    features = np.column_stack([values[c] if c in values else complete[c] for c in FEATURES]) if values else np.empty((0, 0))
+    scored = complete["volume"].notna().to_numpy()
+    yield complete.loc[scored, ["date", "close"]].assign(symbol=key[0], features=list(features[scored]))[
+        ["symbol", "date", "close", "features"]]
 
 
 def live_features(bars: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ warm-up lengths, ticker independence, prefix stability and ranges."""
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -182,3 +183,21 @@ def test_beta_takes_the_return_after_a_zero_price_as_zero(spark):
         "symbol string, date timestamp, open double, high double, low double, close double, volume double")
     # Returns of x are -1, 0 (after the zero) and 1; those of y are 1, 0 and 0.5.
     _approx(_col(win.beta(bars, 3, "close", "open"), "beta"), [None, None, None, -0.25])
+
+
+def test_indicators_of_the_grouped_pass_equal_the_spark_windows(spark):
+    """Made-up prices, with a stretch that never moves and a zero."""
+    from tickloom.functions import windows as win
+    from tickloom.plans.indicator_table import with_all_indicators
+
+    close = 20 + np.random.default_rng(5).integers(-9, 10, 120) * 0.01
+    close[50:85], close[100] = 20.5, 0.0
+    rows = [(s, i, float(c), float(c + i % 3 * 0.01), float(c - i % 2 * 0.01), float(c), None)
+            for s, n in (("LONG", 120), ("SHORT", 9)) for i, c in enumerate(close[:n])]
+    bars = spark.createDataFrame(rows, "symbol string, date int, open double, high double, low double, close double, volume double")
+    expected = win.window_indicators(bars, win.WINDOW_INDICATORS).drop("open", "high", "low", "close", "volume").orderBy("symbol", "date")
+    got = with_all_indicators(bars).select(*expected.columns).orderBy("symbol", "date")
+    for a, b in zip(got.collect(), expected.collect()):
+        assert a == b, [(c, a[c], b[c]) for c in expected.columns if a[c] != b[c]]
+    plan = with_all_indicators(bars)._jdf.queryExecution().executedPlan().toString()
+    assert "RowFrame, -" in plan and not re.search(r"(avg|max|min|sum|collect_list)\(", plan), "frames of several bars are left to Spark"
